@@ -68,3 +68,18 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send functions of ``module_name`` to Python workers by value.
+
+    Pandas functions given to ``applyInPandas``/``mapInPandas`` are normally
+    pickled by reference, which needs this package installed on every
+    executor.  Pickling them by value lets a job run where only the driver
+    has the package (``--py-files`` is the alternative).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
