@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from usagelens.functions.columns import (epoch_seconds_wallclock, file_date, five_minute_index,
                                          has_bikes, is_runout, is_usable, percent_of, reading_day,
@@ -25,7 +26,8 @@ from usagelens.operators.asof import next_event_after
 from usagelens.operators.episodes import runout_episodes as _episodes
 from usagelens.operators.episodes import with_start_time
 from usagelens.operators.topk import top_k, top_k_per_group
-from usagelens.sources import tables
+from usagelens.session import work_dir
+from usagelens.sources import sinks, tables
 
 DEFAULT_STATION = "Central Terminus"
 
@@ -557,6 +559,31 @@ from b left join e on b.station = e.station and b.day = e.day
 """
 
 
+# --------------------------------------------------------------------------- day-partitioned copy
+
+READINGS_BY_DAY_SCHEMA = StructType(list(tables.READINGS_SCHEMA.fields) + [StructField("day", DateType())])
+
+
+def readings_by_day(readings: DataFrame) -> DataFrame:
+    """Readings without exact repeats (nulls equal), with ``day``, the date of ``ts`` (null when unknown)."""
+    return readings.distinct().withColumn("day", reading_day("ts"))
+
+
+READINGS_BY_DAY_WRITE_SQL = """
+select distinct source_file, status, station, field_2, field_3, ts, bikes_available, field_6, ts::date as day
+from station_readings
+"""
+
+
+def write_readings_by_day(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
+    """Write the de-duplicated readings partitioned by day, replacing any earlier copy.
+
+    Rows with an unknown day go to the null partition.  Returns the table as written.
+    """
+    sinks.write_partitioned(readings_by_day(readings), path, "day")
+    return sinks.read_table(spark, path, READINGS_BY_DAY_SCHEMA)
+
+
 # --------------------------------------------------------------------------- entry points
 
 def _r(spark: SparkSession, folder: str) -> DataFrame:
@@ -673,3 +700,8 @@ def runout_recovery_minutes_job(spark, folder):
 
 def station_daily_summary_job(spark, folder):
     return station_daily_summary(_r(spark, folder))
+
+
+def readings_by_day_write_job(spark, folder, out_path: str | None = None):
+    out_path = out_path or work_dir(spark, "readings_by_day") + "/table"
+    return write_readings_by_day(spark, _r(spark, folder), out_path)
