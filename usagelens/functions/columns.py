@@ -134,3 +134,12 @@ def report_line(project="project", lang="lang", page="page", views="views") -> C
     """``project_lang<TAB>(page, views)`` with one space after the comma."""
     return F.concat(project_lang_label(project, lang), F.lit("\t("), col(page), F.lit(", "),
                     col(views).cast("string"), F.lit(")"))
+
+
+def sketch_key(c: str | Column) -> Column:
+    """Text for a distinct-count sketch: a one-character prefix keeps the empty string countable.
+
+    HyperLogLog sketches skip empty input; the prefix is the same for every
+    value, so distinct values stay distinct.
+    """
+    return F.concat(F.lit("#"), col(c))

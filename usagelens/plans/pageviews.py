@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from usagelens.functions.columns import keyed_line, pageview_file_hour, percent_of, report_line
+from usagelens.functions.columns import keyed_line, pageview_file_hour, percent_of, report_line, sketch_key
 from usagelens.operators.topk import top_k_per_group
 from usagelens.session import work_dir
 from usagelens.sources import sinks, tables
@@ -193,7 +193,7 @@ select project, lang, views, views / sum(views) over (partition by project) * 10
 def approx_distinct_pages_per_project_lang(views: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct pages per project and language."""
     return (positive(views).groupBy("project", "lang")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("page", lg_config_k)).cast("long")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("page"), lg_config_k)).cast("long")
                  .alias("pages_estimate")))
 
 

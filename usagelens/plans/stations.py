@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from usagelens.functions.columns import (epoch_seconds_wallclock, file_date, five_minute_index,
-                                         has_bikes, is_runout, is_usable, percent_of, reading_day,
+                                         has_bikes, is_runout, is_usable, percent_of, reading_day, sketch_key,
                                          slot_start, slot_timestamp, time_of_day, weekday_hour_slot,
                                          weekday_name, week_start)
 from usagelens.operators.asof import next_event_after
@@ -80,7 +80,7 @@ def approx_distinct_runout_stations(readings: DataFrame, lg_config_k: int = 14)
     sketches merge, so memory does not grow with the readings.  Small counts
     are held exactly in the sketch's list mode.
     """
-    sketch = F.hll_sketch_agg(F.col("station"), lg_config_k)
+    sketch = F.hll_sketch_agg(sketch_key("station"), lg_config_k)
     return (_runouts(readings).agg(sketch.alias("_s"))
             .select(F.coalesce(F.hll_sketch_estimate("_s"), F.lit(0)).cast("long")
                     .alias("stations_estimate")))
