@@ -22,18 +22,23 @@ def col(c: str | Column) -> Column:
 
 
 def is_runout(status: str | Column = "status", bikes: str | Column = "bikes_available") -> Column:
-    """A usable reading (status 0) that found no bikes.  Nulls never match."""
-    return F.coalesce((col(status) == 0) & (col(bikes) == 0), F.lit(False))
+    """A usable reading (status 0) that found no bikes.
+
+    Null when a field is null, which filters, ``count_if`` and ``when`` treat
+    as no match.  The plain comparison (no ``coalesce``) is what lets Spark
+    push the filter into the Parquet scan and skip row groups.
+    """
+    return (col(status) == 0) & (col(bikes) == 0)
 
 
 def is_usable(status: str | Column = "status", bikes: str | Column = "bikes_available") -> Column:
     """A usable reading: status 0 and a known bike count."""
-    return F.coalesce((col(status) == 0) & col(bikes).isNotNull(), F.lit(False))
+    return (col(status) == 0) & col(bikes).isNotNull()
 
 
 def has_bikes(status: str | Column = "status", bikes: str | Column = "bikes_available") -> Column:
     """A usable reading that found at least one bike."""
-    return F.coalesce((col(status) == 0) & (col(bikes) > 0), F.lit(False))
+    return (col(status) == 0) & (col(bikes) > 0)
 
 
 def reading_day(ts: str | Column = "ts") -> Column:
