@@ -6,6 +6,7 @@ usable reading (risk model), so training is distributed like any other job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -76,7 +77,8 @@ def risk_examples(readings: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     usable = (readings.where((F.col("status") == 0) & F.col("bikes_available").isNotNull()
                              & F.col("ts").isNotNull())
               .select("station", "ts", "bikes_available", reading_day("ts").alias("day"))
-              .distinct())
+              .distinct()
+              .persist(StorageLevel.MEMORY_AND_DISK))  # read three times by the look-up
     runouts = readings.where(is_runout() & F.col("ts").isNotNull()).select(
         "station", "ts", reading_day("ts").alias("day"))
     found = next_event_after(usable, runouts, ["station"], target_ts="ts", out_col="next_runout")

@@ -14,6 +14,7 @@ results in plain SQL over the tables and serve as test oracles.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -509,8 +510,12 @@ def approx_episode_length_quantiles(readings: DataFrame, accuracy: int = 10000)
 
 
 def runout_recovery_minutes(readings: DataFrame) -> DataFrame:
-    """Per episode: minutes from its last run-out to the station's next reading with bikes (any day)."""
-    eps = with_start_time(_episodes(readings))
+    """Per episode: minutes from its last run-out to the station's next reading with bikes (any day).
+
+    The episodes feed the look-up three times (targets, their days, the
+    answer join), so they are computed once and kept (memory, then disk).
+    """
+    eps = with_start_time(_episodes(readings)).persist(StorageLevel.MEMORY_AND_DISK)
     avail = (readings.where(has_bikes() & F.col("ts").isNotNull())
              .select("station", reading_day("ts").alias("day"), "ts"))
     found = next_event_after(eps, avail, ["station"], target_ts="end_ts", out_col="next_ts")
