@@ -115,13 +115,10 @@ def file_date(source_file: str | Column = "source_file") -> Column:
 
 def pageview_file_hour(source_file: str | Column = "source_file") -> Column:
     """Hour of an hourly page-view file ``pageviews-YYYYMMDD-HH0000_NN`` as a wall-clock timestamp."""
-    pattern = r"(\d{4})(\d{2})(\d{2})-(\d{2})0000"
-    s = col(source_file)
-    iso = F.format_string(
-        "%s-%s-%s %s:00:00",
-        F.regexp_extract(s, pattern, 1), F.regexp_extract(s, pattern, 2),
-        F.regexp_extract(s, pattern, 3), F.regexp_extract(s, pattern, 4))
-    return F.when(s.rlike(pattern), iso).try_cast("timestamp_ntz")
+    m = F.regexp_extract(col(source_file), r"(\d{8}-\d{2})0000", 1)
+    iso = F.concat(F.substring(m, 1, 4), F.lit("-"), F.substring(m, 5, 2), F.lit("-"), F.substring(m, 7, 2),
+                   F.lit(" "), F.substring(m, 10, 2), F.lit(":00:00"))
+    return F.when(m != "", iso).try_cast("timestamp_ntz")
 
 
 def project_lang_label(project: str | Column = "project", lang: str | Column = "lang") -> Column:

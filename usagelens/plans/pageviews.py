@@ -255,10 +255,10 @@ def peak_views_per_page_job(spark, folder):
 
 
 def top_page_per_project_lang_job(spark, folder, report_path: str | None = None):
-    """Top page per project and language; also writes report lines when a path is given."""
+    """Top page per project and language; also writes them as report lines, one per record."""
     views = _v(spark, folder)
-    if report_path:
-        sinks.write_text_lines(top_page_report_lines(views), report_path)
+    report_path = report_path or work_dir(spark, "top_page_per_project_lang") + "/report"
+    sinks.write_text_lines(top_page_report_lines(views), report_path)
     return top_page_per_project_lang(views)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from usagelens.functions.columns import (epoch_seconds_wallclock, file_date, five_minute_index,
                                          has_bikes, is_runout, is_usable, percent_of, reading_day, sketch_key,
-                                         slot_start, slot_timestamp, time_of_day, weekday_hour_slot,
+                                         slot_timestamp, time_of_day, weekday_hour_slot,
                                          weekday_name, week_start)
 from usagelens.operators.asof import next_event_after
 from usagelens.operators.episodes import runout_episodes as _episodes
@@ -284,13 +284,18 @@ def runout_times_per_station_day(readings: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- slots and gaps
 
 def network_shortage_per_slot(readings: DataFrame) -> DataFrame:
-    """Per five-minute slot: distinct stations reporting and distinct stations out of bikes."""
+    """Per five-minute slot: distinct stations reporting and distinct stations out of bikes.
+
+    Grouping runs on integer (day, slot index) keys; the slot timestamp is
+    built once per slot at the end.
+    """
     per_station = (readings.where(F.col("ts").isNotNull())
-                   .groupBy(slot_start("ts").alias("slot"), "station")
+                   .groupBy(reading_day("ts").alias("day"), five_minute_index("ts").alias("idx"), "station")
                    .agg(F.max(is_runout().cast("int")).alias("out")))
-    return (per_station.groupBy("slot")
+    return (per_station.groupBy("day", "idx")
             .agg(F.count(F.lit(1)).alias("stations_reporting"),
-                 F.count_if(F.col("out") == 1).alias("stations_out")))
+                 F.count_if(F.col("out") == 1).alias("stations_out"))
+            .select(slot_timestamp("day", "idx").alias("slot"), "stations_reporting", "stations_out"))
 
 
 NETWORK_SHORTAGE_PER_SLOT_SQL = """
@@ -370,14 +375,19 @@ from g where gap > 0
 
 
 def late_readings_per_file(readings: DataFrame) -> DataFrame:
-    """Per daily file: readings dated before the file's day, their largest lateness in days, stations."""
-    fday = file_date("source_file")
-    late = (readings.where(F.col("ts").isNotNull())
-            .withColumn("_fday", fday)
-            .where(reading_day("ts") < F.col("_fday")))
-    return (late.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("late_rows"),
-                 F.max(F.datediff("_fday", reading_day("ts"))).cast("int").alias("max_days_late"),
+    """Per daily file: readings dated before the file's day, their largest lateness in days, stations.
+
+    Rows are first counted per (file, reading day, station); the file name is
+    parsed once per such group rather than once per reading.
+    """
+    groups = (readings.where(F.col("ts").isNotNull())
+              .groupBy("source_file", reading_day("ts").alias("day"), "station")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_fday", file_date("source_file"))
+              .where(F.col("day") < F.col("_fday")))
+    return (groups.groupBy("source_file")
+            .agg(F.sum("n").cast("long").alias("late_rows"),
+                 F.max(F.datediff("_fday", "day")).cast("int").alias("max_days_late"),
                  F.count_distinct("station").alias("stations")))
 
 
