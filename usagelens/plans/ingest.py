@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from usagelens.session import work_dir
 from usagelens.sources import sinks, tables
+from usagelens.sources.textfiles import read_line_files
 from usagelens.sources.lines import (parse_pageview_lines, parse_reading_lines, pageview_line_quarantine,
                                      reading_line_checks, reading_line_quarantine)
 
@@ -226,3 +227,23 @@ def pageview_line_quarantine_job(spark, folder, out_dir: str | None = None):
     out_dir = out_dir or work_dir(spark, "pageview_line_quarantine")
     sinks.write_table(pageview_line_quarantine(tables.pageview_lines(spark, folder)), f"{out_dir}/quarantine")
     return sinks.read_table(spark, f"{out_dir}/quarantine", PAGEVIEW_QUARANTINE_SCHEMA)
+
+
+# --------------------------------------------------------------------------- raw text folders
+
+def ingest_reading_files(spark, text_folder: str, out_dir: str, on_malformed: str = "drop",
+                         glob_filter: str | None = None):
+    """Load a folder of raw daily readings files (plain text) into the typed and quarantine tables."""
+    return load_reading_lines(spark, read_line_files(spark, text_folder, glob_filter), out_dir, on_malformed)
+
+
+def runouts_per_station_from_text(spark, text_folder: str, on_malformed: str = "fail",
+                                  glob_filter: str | None = None):
+    """The run-out ranking straight from a folder of raw daily readings files."""
+    return runouts_per_station_from_lines(read_line_files(spark, text_folder, glob_filter), on_malformed)
+
+
+def ingest_pageview_files(spark, text_folder: str, out_dir: str, on_malformed: str = "drop",
+                          glob_filter: str | None = None):
+    """Load a folder of raw hourly page-view files (plain text) into the typed and quarantine tables."""
+    return load_pageview_lines(spark, read_line_files(spark, text_folder, glob_filter), out_dir, on_malformed)

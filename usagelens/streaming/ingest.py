@@ -16,28 +16,38 @@ from usagelens.plans.ingest import (PAGEVIEW_QUARANTINE_SCHEMA, READING_QUARANTI
 from usagelens.sources.lines import (parse_pageview_lines, parse_reading_lines, pageview_line_quarantine,
                                      reading_line_quarantine)
 from usagelens.sources.tables import LINES_SCHEMA
+from usagelens.sources.textfiles import line_file_stream, number_lines
 from usagelens.streaming.runner import landing_stream, read_all_batches, run_available, write_batch
 
 
-def _ingest(spark, landing, out, checkpoint, parse, quarantine):
+def _ingest(spark, landing, out, checkpoint, parse, quarantine, text=False):
     def on_batch(lines: DataFrame, batch_id: int) -> None:
+        if text:
+            lines = number_lines(lines)
         lines = lines.persist()
         write_batch(parse(lines, "drop"), f"{out}/typed", batch_id)
         write_batch(quarantine(lines), f"{out}/quarantine", batch_id)
         lines.unpersist()
 
-    run_available(landing_stream(spark, landing, LINES_SCHEMA), on_batch, checkpoint)
+    stream = line_file_stream(spark, landing) if text else landing_stream(spark, landing, LINES_SCHEMA)
+    run_available(stream, on_batch, checkpoint)
 
 
-def stream_reading_lines(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    """Ingest landed readings line files; returns the typed readings written so far."""
-    _ingest(spark, landing, out, checkpoint, parse_reading_lines, reading_line_quarantine)
+def stream_reading_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                         text: bool = False) -> DataFrame:
+    """Ingest landed readings files; returns the typed readings written so far.
+
+    Landed files are Parquet tables of ``(source_file, line_no, value)`` or,
+    with ``text=True``, the raw text files themselves.
+    """
+    _ingest(spark, landing, out, checkpoint, parse_reading_lines, reading_line_quarantine, text)
     return typed_table(spark, out, TYPED_READINGS_SCHEMA)
 
 
-def stream_pageview_lines(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    """Ingest landed page-view line files; returns the typed page views written so far."""
-    _ingest(spark, landing, out, checkpoint, parse_pageview_lines, pageview_line_quarantine)
+def stream_pageview_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          text: bool = False) -> DataFrame:
+    """Ingest landed page-view files (line tables, or raw text with ``text=True``)."""
+    _ingest(spark, landing, out, checkpoint, parse_pageview_lines, pageview_line_quarantine, text)
     return typed_table(spark, out, TYPED_PAGE_VIEWS_SCHEMA)
 
 
