@@ -66,3 +66,9 @@ def test_top10_ranks(spark):
 
 def test_distinct_pairs_drop_repeats(spark):
     assert P.distinct_page_view_pairs(page_views_df(spark)).count() == 7
+
+
+def test_page_key_for_display(spark):
+    from usagelens.functions.columns import page_key
+    rows = page_views_df(spark).where("page = 'Jean-Paul'").select(page_key().alias("k")).collect()
+    assert rows[0]["k"] == "wikibooks_es-Jean-Paul"

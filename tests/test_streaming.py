@@ -165,3 +165,15 @@ def test_running_and_sliding_peaks(spark, scratch):
                                       f"{scratch}/cp2").collect()
     alpha2 = {r["views"] for r in sliding if r["batch_id"] == 2 and r["page"] == "Alpha"}
     assert alpha2 == {9}
+
+
+def test_show_each_batch_prints_rows(spark, scratch, capsys):
+    from pyspark.sql import functions as F
+
+    from usagelens.streaming.runner import landing_stream, run_available, show_each_batch
+    land_files(spark, day_frames(spark), f"{scratch}/landing", scratch)
+    stream = landing_stream(spark, f"{scratch}/landing", READINGS_SCHEMA).groupBy("station").count()
+    run_available(stream, show_each_batch(10, [F.desc("count"), F.col("station")]), f"{scratch}/cp",
+                  output_mode="complete")
+    out = capsys.readouterr().out
+    assert "batch 0" in out and "batch 2" in out and "King's Park" in out

@@ -126,6 +126,12 @@ def project_lang_label(project: str | Column = "project", lang: str | Column = "
     return F.concat(col(project), F.lit("_"), col(lang))
 
 
+def page_key(project="project", lang="lang", page="page") -> Column:
+    """``project_lang-page`` display key.  For display only: group on the three columns,
+    since a hyphen inside the language or page makes the joined text ambiguous."""
+    return F.concat(project_lang_label(project, lang), F.lit("-"), col(page))
+
+
 def keyed_line(project="project", lang="lang", page="page", views="views") -> Column:
     """``project_lang<TAB>(page,views)`` with no space after the comma."""
     return F.concat(project_lang_label(project, lang), F.lit("\t("), col(page), F.lit(","),

@@ -71,6 +71,19 @@ def run_for(queries: Iterable[StreamingQuery], seconds: float) -> None:
         q.stop()
 
 
+def show_each_batch(rows: int = 10, order_by: list | None = None) -> Callable[[DataFrame, int], None]:
+    """A batch handler that prints a header and the first ``rows`` rows of each micro-batch.
+
+    For watching a stream from a terminal; ``order_by`` sorts each batch
+    first (a bounded top-``rows``, not a full sort).
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        head = batch.orderBy(*order_by).limit(rows) if order_by else batch.limit(rows)
+        print(f"-------- batch {batch_id} --------")
+        head.show(rows, truncate=False)
+    return on_batch
+
+
 # --------------------------------------------------------------------------- per-batch tables
 
 def batch_path(root: str, batch_id: int) -> str:
