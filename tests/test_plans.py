@@ -47,3 +47,12 @@ def test_top10_limits_before_the_shuffle(spark, sf001):
     df = pageviews.top10_pages_per_project_lang(tables.page_views(spark, sf001))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_allow_list_is_broadcast_after_size_check(spark, sf001):
+    from usagelens.operators.joins import join_dimension
+    r = tables.readings(spark, sf001)
+    listed = tables.file_arrivals(spark, sf001).where("listed").select("source_file")
+    assert "BroadcastHashJoin" in _plan(join_dimension(r, listed, "source_file", "left_semi"))
+    small_cap = join_dimension(r, listed, "source_file", "left_semi", max_rows=1)
+    assert small_cap.count() == join_dimension(r, listed, "source_file", "left_semi").count()

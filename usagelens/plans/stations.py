@@ -24,6 +24,7 @@ from usagelens.functions.columns import (epoch_seconds_wallclock, file_date, fiv
                                          slot_timestamp, time_of_day, weekday_hour_slot,
                                          weekday_name, week_start)
 from usagelens.operators.asof import next_event_after
+from usagelens.operators.joins import join_dimension
 from usagelens.operators.episodes import runout_episodes as _episodes
 from usagelens.operators.episodes import with_start_time
 from usagelens.operators.topk import top_k, top_k_per_group
@@ -89,8 +90,8 @@ def approx_distinct_runout_stations(readings: DataFrame, lg_config_k: int = 14)
 
 def allowlisted_runouts_per_station(readings: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Run-outs per station over readings files on the replay allow-list only."""
-    listed = arrivals.where(F.col("listed")).select("source_file")
-    return (_runouts(readings).join(listed, "source_file", "left_semi")
+    listed = arrivals.where(F.col("listed")).select("source_file").distinct()
+    return (join_dimension(_runouts(readings), listed, "source_file", "left_semi")
             .groupBy("station").agg(F.count(F.lit(1)).alias("runouts")))
 
 
