@@ -17,7 +17,8 @@ from usagelens.sources.lines import (parse_pageview_lines, parse_reading_lines,
                                      reading_line_quarantine)
 from usagelens.sources.tables import LINES_SCHEMA
 from usagelens.sources.textfiles import line_file_stream, number_lines
-from usagelens.streaming.runner import landing_stream, read_all_batches, run_available, write_batch
+from usagelens.streaming.runner import (landing_stream, read_all_batches, run_available, stream_session,
+                                        write_batch)
 
 
 def _ingest(spark, landing, out, checkpoint, parse, quarantine, text=False):
@@ -34,20 +35,22 @@ def _ingest(spark, landing, out, checkpoint, parse, quarantine, text=False):
 
 
 def stream_reading_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         text: bool = False) -> DataFrame:
+                         text: bool = False, batch_partitions: int | None = None) -> DataFrame:
     """Ingest landed readings files; returns the typed readings written so far.
 
     Landed files are Parquet tables of ``(source_file, line_no, value)`` or,
     with ``text=True``, the raw text files themselves.
     """
-    _ingest(spark, landing, out, checkpoint, parse_reading_lines, reading_line_quarantine, text)
+    ss = stream_session(spark, batch_partitions)
+    _ingest(ss, landing, out, checkpoint, parse_reading_lines, reading_line_quarantine, text)
     return typed_table(spark, out, TYPED_READINGS_SCHEMA)
 
 
 def stream_pageview_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          text: bool = False) -> DataFrame:
+                          text: bool = False, batch_partitions: int | None = None) -> DataFrame:
     """Ingest landed page-view files (line tables, or raw text with ``text=True``)."""
-    _ingest(spark, landing, out, checkpoint, parse_pageview_lines, pageview_line_quarantine, text)
+    ss = stream_session(spark, batch_partitions)
+    _ingest(ss, landing, out, checkpoint, parse_pageview_lines, pageview_line_quarantine, text)
     return typed_table(spark, out, TYPED_PAGE_VIEWS_SCHEMA)
 
 

@@ -14,6 +14,7 @@ transactional sink).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+def stream_session(spark: SparkSession, batch_partitions: int | None = None) -> SparkSession:
+    """The session a stream and its batch handler run in.
+
+    A micro-batch holds the files of one trigger, usually far less than a
+    batch job, so its shuffles (and the state store of a stateful query)
+    want fewer partitions than the session default.  With
+    ``batch_partitions`` set, the stream gets its own session on the same
+    Spark context with that shuffle width; the caller's settings stay as
+    they are.  Size it to the bytes per trigger / ~128 MB.
+    """
+    if not batch_partitions:
+        return spark
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", str(batch_partitions))
+    return own
+
+
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
                    files_per_batch: int = 1) -> DataFrame:
     """Parquet files of ``landing`` as a stream, ``files_per_batch`` files per micro-batch."""
@@ -58,16 +76,24 @@ def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def run_for(queries: Iterable[StreamingQuery], seconds: float) -> None:
-    """Let running queries work for ``seconds`` of wall-clock time, then stop them.
+def run_for(queries: Iterable[StreamingQuery], seconds: float, drain_seconds: float = 120.0) -> None:
+    """Let running queries work for ``seconds`` of wall-clock time, then stop them between batches.
 
-    The session stays usable.  A stop does not wait for a batch in flight;
-    the checkpoint lets a later start pick up from there.
+    After the budget each query is stopped once its current micro-batch has
+    finished (waiting at most ``drain_seconds``), so no batch is cut off
+    half-written.  The session stays usable, and a later start resumes from
+    the checkpoint.
     """
     queries = list(queries)
-    if queries:
-        queries[0].awaitTermination(seconds)
+    deadline = time.monotonic() + seconds
+    for q in queries:
+        remaining = deadline - time.monotonic()
+        if remaining > 0:
+            q.awaitTermination(remaining)
     for q in queries:
+        limit = time.monotonic() + drain_seconds
+        while q.isActive and q.status.get("isTriggerActive") and time.monotonic() < limit:
+            time.sleep(0.05)
         q.stop()
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from usagelens.functions.columns import epoch_seconds_wallclock, is_runout
 from usagelens.sources.tables import READINGS_SCHEMA
 from usagelens.streaming.runner import (landing_stream, latest_per_key, read_all_batches, run_available,
-                                        write_batch)
+                                        stream_session, write_batch)
 
 WINDOW_SCHEMA = StructType([
     StructField("window_start", TimestampNTZType()),
@@ -43,9 +43,10 @@ def windowed_runouts(readings: DataFrame, length: str = "2 days", slide: str = "
 
 
 def event_time_windows(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                       length: str = "2 days", slide: str = "1 day", schema=READINGS_SCHEMA) -> DataFrame:
+                       length: str = "2 days", slide: str = "1 day", schema=READINGS_SCHEMA, batch_partitions: int | None = None) -> DataFrame:
     """Maintain window counts as files land; returns the current count of every window and station."""
-    counts = windowed_runouts(landing_stream(spark, landing, schema), length, slide)
+    ss = stream_session(spark, batch_partitions)
+    counts = windowed_runouts(landing_stream(ss, landing, schema), length, slide)
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         write_batch(updated, changes, batch_id)
@@ -71,14 +72,15 @@ def _as_wallclock(instant: F.Column) -> F.Column:
 
 def event_time_windows_watermarked(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                    length: str = "2 days", slide: str = "1 day", delay: str = "1 day",
-                                   schema=READINGS_SCHEMA) -> DataFrame:
+                                   schema=READINGS_SCHEMA, batch_partitions: int | None = None) -> DataFrame:
     """Windows emitted once, when the watermark passes their end; returns all emitted windows.
 
     Watermarks need an instant type, so reading times are mapped to the
     instant with the same UTC reading and back; windows stay aligned to
     wall-clock midnight whatever the session time zone.
     """
-    stream = landing_stream(spark, landing, schema)
+    ss = stream_session(spark, batch_partitions)
+    stream = landing_stream(ss, landing, schema)
     timed = (stream.where(is_runout() & F.col("ts").isNotNull())
              .withColumn("event_time", _as_utc_instant("ts"))
              .withWatermark("event_time", delay))
