@@ -62,7 +62,7 @@ def test_weekday_names_of_known_dates(spark):
 
 
 def _brute_force_episodes(points, interval):
-    """Sequential reference: walk each station-day's rows in time order."""
+    """Expected answer by a plain sequential walk over each station-day's rows in time order."""
     out = Counter()
     by_key = {}
     for station, ts in points:
