@@ -151,3 +151,11 @@ def test_gaps_and_completeness(spark):
     assert gaps == [("S", datetime(2017, 3, 20, 8, 10), 3), ("S", datetime(2017, 3, 20, 8, 35), 2)]
     comp = S.station_day_completeness(df).collect()[0]
     assert (comp["readings"], comp["slots"], comp["missing_slots"], comp["gap_runs"]) == (6, 5, 5, 2)
+
+
+def test_station_slot_availability(spark):
+    got = {(r["station"], r["slot"]): (r["usable"], r["mean_bikes"], r["runout_pct"])
+           for r in S.station_slot_availability(readings_df(spark)).collect()}
+    assert got[("King's Park", "Monday_09")] == (2, 0.0, 100.0)
+    assert got[("King's Park", "Monday_10")] == (3, 1.0, 2 / 3 * 100.0)
+    assert got[("Bridge", "Thursday_12")] == (1, 7.0, 0.0)

@@ -282,6 +282,34 @@ def runout_times_per_station_day(readings: DataFrame) -> DataFrame:
                     .alias("times")))
 
 
+def station_slot_availability(readings: DataFrame) -> DataFrame:
+    """Per station and weekday-hour slot: usable readings, mean bikes available, run-out share.
+
+    A usable reading has status 0 and a known bike count; rows without a
+    time are left out.  ``mean_bikes`` is the exact sum over the count, and
+    ``runout_pct`` the share of usable readings that found the station empty.
+    Planning input for rebalancing: when each station tends to be low.
+    """
+    usable = readings.where(is_usable() & F.col("ts").isNotNull())
+    return (usable.groupBy("station", weekday_hour_slot("ts").alias("slot"))
+            .agg(F.count(F.lit(1)).alias("usable"),
+                 F.sum("bikes_available").cast("long").alias("_bikes"),
+                 F.count_if(F.col("bikes_available") == 0).alias("runouts"))
+            .select("station", "slot", "usable",
+                    (F.col("_bikes").cast("double") / F.col("usable").cast("double")).alias("mean_bikes"),
+                    percent_of("runouts", "usable").alias("runout_pct")))
+
+
+STATION_SLOT_AVAILABILITY_SQL = """
+select station, dayname(ts) || '_' || lpad(hour(ts)::varchar, 2, '0') as slot, count(*)::bigint as usable,
+       sum(bikes_available)::double / count(*)::double as mean_bikes,
+       (count(*) filter (where bikes_available = 0))::double / count(*)::double * 100.0 as runout_pct
+from station_readings
+where status = 0 and bikes_available is not null and ts is not null
+group by 1, 2
+"""
+
+
 # --------------------------------------------------------------------------- slots and gaps
 
 def network_shortage_per_slot(readings: DataFrame) -> DataFrame:
@@ -721,3 +749,7 @@ def station_daily_summary_job(spark, folder):
 def readings_by_day_write_job(spark, folder, out_path: str | None = None):
     out_path = out_path or work_dir(spark, "readings_by_day") + "/table"
     return write_readings_by_day(spark, _r(spark, folder), out_path)
+
+
+def station_slot_availability_job(spark, folder):
+    return station_slot_availability(_r(spark, folder))
