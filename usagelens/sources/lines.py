@@ -183,13 +183,19 @@ def parse_keyed_lines(lines: DataFrame, value: str = "value", on_malformed: str
     """
     _check_mode(on_malformed)
     v = F.col(value)
-    ok = v.rlike(_KEYED_LINE) & F.regexp_extract(v, _KEYED_LINE, 1).contains("_")
+    ok = v.rlike(_KEYED_LINE) & F.substring_index(v, "\t", 1).contains("_")
     if on_malformed == "fail":
         ok = F.when(ok, ok).otherwise(F.raise_error(F.concat(
             F.lit("MalformedLine: keyed line does not match project_lang<TAB>(page,views): "), v)))
-    key = F.regexp_extract(v, _KEYED_LINE, 1)
+    # One regular-expression check per line; the parts are then cut with
+    # plain string functions: key before the first TAB, the inside of the
+    # outer parentheses, and the views after its last comma.
+    key = F.substring_index(v, "\t", 1)
+    inner = F.substring(v, F.length(key) + 3, F.length(v) - F.length(key) - 3)
+    views = F.substring_index(inner, ",", -1)
+    page = F.substring(inner, 1, F.length(inner) - F.length(views) - 1)
     return (lines.where(ok)
             .select(F.substring_index(key, "_", 1).alias("project"),
                     F.substring(key, F.instr(key, "_") + 1, F.length(key)).alias("lang"),
-                    F.regexp_extract(v, _KEYED_LINE, 2).alias("page"),
-                    F.regexp_extract(v, _KEYED_LINE, 3).try_cast("bigint").alias("views")))
+                    page.alias("page"),
+                    views.try_cast("bigint").alias("views")))
