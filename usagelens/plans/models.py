@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from usagelens.functions.columns import (WEEKDAY_NAMES, epoch_seconds_wallclock, is_runout,
                                          reading_day)
 from usagelens.operators.asof import next_event_after
+from usagelens.session import checkpoint_root
 from usagelens.sources import tables
 
 SLOTS = 7 * 24
@@ -52,7 +53,8 @@ def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) ->
     ``Weekday_HH`` slot) and ``cluster_size``.  Stations without run-outs have
     no profile and are absent.
     """
-    profiles = station_profiles(readings).persist()
+    checkpoint_root(readings.sparkSession)
+    profiles = station_profiles(readings).checkpoint()  # fitted, then transformed
     n = max(1, min(k, profiles.count()))
     model = KMeans(k=n, seed=seed, featuresCol="profile", predictionCol="cluster", maxIter=50).fit(profiles)
     arr = vector_to_array("profile")
@@ -77,8 +79,10 @@ def risk_examples(readings: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     usable = (readings.where((F.col("status") == 0) & F.col("bikes_available").isNotNull()
                              & F.col("ts").isNotNull())
               .select("station", "ts", "bikes_available", reading_day("ts").alias("day"))
-              .distinct()
-              .persist(StorageLevel.MEMORY_AND_DISK))  # read three times by the look-up
+              .distinct())
+    # Read three times by the look-up: written once to the shared checkpoint folder.
+    checkpoint_root(readings.sparkSession)
+    usable = usable.checkpoint()
     runouts = readings.where(is_runout() & F.col("ts").isNotNull()).select(
         "station", "ts", reading_day("ts").alias("day"))
     found = next_event_after(usable, runouts, ["station"], target_ts="ts", out_col="next_runout")
@@ -116,11 +120,12 @@ def split_by_time(examples: DataFrame, holdout_days: int = 7) -> tuple[DataFrame
 
 def fit_runout_risk(readings: DataFrame, holdout_days: int = 7):
     """Fit the risk model on earlier days; return ``(model, held-out area under ROC)``."""
-    examples = _with_features(risk_examples(readings)).persist()
+    examples = _with_features(risk_examples(readings)).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = split_by_time(examples, holdout_days)
     model = _pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(test))
+    examples.unpersist()
     return model, auc
 
 

@@ -14,7 +14,6 @@ results in plain SQL over the tables and serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -28,7 +27,7 @@ from usagelens.operators.joins import join_dimension
 from usagelens.operators.episodes import runout_episodes as _episodes
 from usagelens.operators.episodes import with_start_time
 from usagelens.operators.topk import top_k, top_k_per_group
-from usagelens.session import work_dir
+from usagelens.session import checkpoint_root, work_dir
 from usagelens.sources import sinks, tables
 
 DEFAULT_STATION = "Central Terminus"
@@ -552,9 +551,12 @@ def runout_recovery_minutes(readings: DataFrame) -> DataFrame:
     """Per episode: minutes from its last run-out to the station's next reading with bikes (any day).
 
     The episodes feed the look-up three times (targets, their days, the
-    answer join), so they are computed once and kept (memory, then disk).
+    answer join), so they are computed once and written to the session's
+    shared checkpoint folder; the look-up reads them from there, which also
+    cuts the lineage and holds no executor memory.
     """
-    eps = with_start_time(_episodes(readings)).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(readings.sparkSession)
+    eps = with_start_time(_episodes(readings)).checkpoint()
     avail = (readings.where(has_bikes() & F.col("ts").isNotNull())
              .select("station", reading_day("ts").alias("day"), "ts"))
     found = next_event_after(eps, avail, ["station"], target_ts="end_ts", out_col="next_ts")
