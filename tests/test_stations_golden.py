@@ -159,3 +159,13 @@ def test_station_slot_availability(spark):
     assert got[("King's Park", "Monday_09")] == (2, 0.0, 100.0)
     assert got[("King's Park", "Monday_10")] == (3, 1.0, 2 / 3 * 100.0)
     assert got[("Bridge", "Thursday_12")] == (1, 7.0, 0.0)
+
+
+def test_many_copies_expand_across_chunks(spark):
+    t = datetime(2017, 3, 20, 8, 0, 0)
+    # one reading repeated 9,000 times, then one reading five minutes later
+    rows = [("f", 0, "Hot", "x", "y", t, 0, "z")] * 9000 + [("f", 0, "Hot", "x", "y", t + timedelta(minutes=5), 0, "z")]
+    df = spark.createDataFrame(rows, READINGS_SCHEMA)
+    got = Counter(tuple(r) for r in S.runout_episodes_all_stations(df).collect())
+    assert got == Counter({("Hot", date(2017, 3, 20), "08:00:00", 1): 8999,
+                           ("Hot", date(2017, 3, 20), "08:00:00", 2): 1})
