@@ -11,7 +11,9 @@ Malformed lines are handled by ``on_malformed``:
 ``"fail"``   stop the job at the first malformed line met, naming file and line
 
 In fail mode the error is raised inside the expression that produces the
-field array, so column pruning or filter reordering cannot skip the check.
+field array, so column pruning or filter reordering cannot skip the check;
+the job fails with a Spark error whose message starts with ``MalformedLine``
+and names the file and line.
 """
 
 from __future__ import annotations
@@ -30,10 +32,6 @@ _READING_TS = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2
 _KEYED_LINE = r"^([^\t]*)\t\((.*),([+-]?[0-9]+)\)$"
 
 
-class MalformedLineError(RuntimeError):
-    """Raised (through Spark) when a malformed line is met in fail mode."""
-
-
 def _check_mode(on_malformed: str) -> None:
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
