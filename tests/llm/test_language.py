@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from usagelens.llm.language import UNKNOWN, identify, train
+from usagelens.llm.language import UNKNOWN, drop_unidentified, identify, train
 
 WORDS = {"en": "the and with that from which were their house river", "de": "und der nicht auch über schön straße haus fluß",
          "fr": "les des avec être où français maison rivière étaient", "ru": "и не что дом река были который"}
@@ -31,6 +31,9 @@ def test_odd_rows(spark, rows):
     model = train(spark.createDataFrame(rows + odd, SCHEMA), n_slots=1 << 14)
     found = {r.doc_id: r for r in identify(spark.createDataFrame(odd, SCHEMA), model).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3)] == [UNKNOWN] * 3 and found[1].score == 0
+    kept = drop_unidentified(spark.createDataFrame(odd, SCHEMA), model)
+    assert kept.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([odd[3], odd[5]], key=str)
     assert found[None].lang_pred == found[6].lang_pred == "en" and found[5].lang_pred in WORDS
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def _slots_of(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in text_chunks(batch):
-            texts = np.array([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], dtype=object)
+            texts = np.array(_texts(data, offsets), dtype=object)
             owner = rows.column(0).to_numpy(zero_copy_only=False)
             for language in np.unique(owner):
                 for grams, valid, _ in _grams(list(texts[owner == language])):
@@ -138,20 +139,25 @@ def score(model: LanguageFilter, texts: list[bytes]) -> np.ndarray:
     return np.clip(found, 0, 1)
 
 
-def _predict(shared):
+def decide(model: LanguageFilter, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    lettered = np.array([any(map(str.isalpha, t.decode())) for t in texts])
+    if not model.languages:
+        return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+    shares = score(model, texts)
+    names = np.where(lettered, np.array(model.languages, dtype=object)[shares.argmax(axis=1)], UNKNOWN)
+    return names, np.where(lettered, shares.max(axis=1), 0.0)
+
+
+def _texts(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+
+
+def _predict(shared: Broadcast):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
-                texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                lettered = np.array([any(map(str.isalpha, t.decode())) for t in texts])
-                if model.languages:
-                    shares = score(model, texts)
-                    best = shares.argmax(axis=1)
-                    names = np.where(lettered, np.array(model.languages, dtype=object)[best], UNKNOWN)
-                    sure = np.where(lettered, shares.max(axis=1), 0.0)
-                else:
-                    names, sure = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+                names, sure = decide(shared.value, _texts(data, offsets))
                 keep = [i for i, n in enumerate(rows.schema.names) if n != "text"]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(i) for i in keep), pa.array(names, pa.string()), pa.array(sure)],
@@ -173,6 +179,24 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         _predict(shared), "doc_id long, text_key long, lang_pred string, score double")
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageFilter, least_score: float = 0.1) -> DataFrame:
+    """``docs`` without texts in no known language, all columns unchanged.
+
+    Texts go that are null, have no letter, or share less than ``least_score`` of
+    their n-grams with every language.  If no language was learned, all go.
+    """
+    ship_functions()
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_chunks(batch):
+                names, sure = decide(shared.value, _texts(data, offsets))
+                yield rows.filter(pa.array((names != UNKNOWN) & (sure >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out() -> Column:
     """Marks the quarter of the documents, by a checksum of the id, that training leaves out; false for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
