@@ -117,6 +117,15 @@ def cut_blocks(sized: DataFrame, targets: DataFrame, block_words: int) -> DataFr
     return placed.select(*kept, "source_no", F.inline(parts_of))
 
 
+def fill_slots(parts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Join blocks and slots by index.
+
+    Both grow with the corpus, but slots are unfolded from few rows, which Spark
+    would take for a table small enough to broadcast.
+    """
+    return parts.join(slots.hint("merge"), ["source_no", "block"])
+
+
 def mix(docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, block_words: int = 256,
         shard_blocks: int = 4096) -> DataFrame:
     """The mixed corpus: a row for each part of a document in each slot of the output.
@@ -129,7 +138,7 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.0, most: float =
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("order_key"))
     targets = checkpointed(source_targets(sized, weights, share, most, block_words))
-    return cut_blocks(sized, targets, block_words).join(draw_slots(targets, shard_blocks), ["source_no", "block"]).select(
+    return fill_slots(cut_blocks(sized, targets, block_words), draw_slots(targets, shard_blocks)).select(
         "shard", "position", "source", "doc_id", "first_word", "n_words", "text")
 
 
@@ -143,8 +152,8 @@ def mixed_word_counts(docs: DataFrame, weights: list[float], share: float, most:
     sized = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
                                      word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("order_key")))
     targets = checkpointed(source_targets(sized, weights, share, most, block_words))
-    taken = (cut_blocks(sized, targets, block_words).join(draw_slots(targets, 4096), ["source_no", "block"])
-             .groupBy("row").agg(F.sum("n_words").alias("taken")))
+    taken = (fill_slots(cut_blocks(sized, targets, block_words), draw_slots(targets, 4096)).groupBy("row")
+             .agg(F.sum("n_words").alias("taken")))
     per_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return (sized.join(taken, "row", "left").join(per_source, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
