@@ -111,8 +111,8 @@ def train(labelled: DataFrame, sample_rows: int = 5_000, n_slots: int = 1 << 20,
     picked = labelled.join(F.broadcast(known), "lang").where(draw < F.col("part")).select("language", "text")
     counts = (picked.repartition(F.xxhash64("text")).mapInArrow(_count_grams, "language int, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    total = F.sum("n").over(Window.partitionBy("language"))
-    rated = counts.withColumn("rate", F.col("n") / total).where("n > 1")
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    rated = counts.join(F.broadcast(totals), "language").withColumn("rate", F.col("n") / F.col("total")).where("n > 1")
     held = rated.withColumn("top", F.max("rate").over(Window.partitionBy("gram"))).where(F.col("rate") >= share * F.col("top"))
     masks = held.groupBy("gram", F.floor(F.col("language") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, language % 64)")).alias("mask"))
