@@ -74,7 +74,9 @@ def draw_slots(targets: DataFrame, shard_blocks: int) -> DataFrame:
     """One row per output slot: ``shard``, ``position`` and the block (``source_no``, ``block``) that fills it."""
     used = targets.where("n_slots > 0")
     runs = used.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(_SLOT_RUN).cast("long"))))
-    slots = runs.repartition("source_no", "run").withColumn(
+    # A fixed number of partitions: the runs are few, but each unfolds to thousands of slots.
+    partitions = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(partitions, "source_no", "run").withColumn(
         "slot", F.explode(F.sequence("run", F.least(F.col("run") + _SLOT_RUN, "n_slots") - 1)))
     turn = F.floor(F.col("slot") / F.col("n_blocks"))
     position = permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.lit("output"))
