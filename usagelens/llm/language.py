@@ -108,8 +108,9 @@ def train(labelled: DataFrame, sample_rows: int = 5_000, n_slots: int = 1 << 20,
         [(name, i, min(1.0, sample_rows / sizes[name])) for i, name in enumerate(languages)],
         "lang string, language int, part double")
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    picked = labelled.join(F.broadcast(known), "lang").where(draw < F.col("part")).select("language", "text")
-    counts = (picked.repartition(F.xxhash64("text")).mapInArrow(_count_grams, "language int, gram long, n long")
+    picked = labelled.join(F.broadcast(known), "lang").where(draw < F.col("part")).select(
+        "language", "text", F.xxhash64("doc_id", "text").alias("spread"))
+    counts = (picked.repartition("spread").mapInArrow(_count_grams, "language int, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     rated = counts.join(F.broadcast(totals), "language").withColumn("rate", F.col("n") / F.col("total")).where("n > 1")
