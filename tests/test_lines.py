@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.fixtures import reading_line_rows, readings_df
 from usagelens.plans import ingest as I
@@ -70,6 +72,23 @@ def test_strict_ingest_reports_first_bad_line(spark, scratch):
     assert ok["outcome"] == "loaded" and ok["typed_rows"] == len(reading_line_rows())
 
 
+def test_failed_load_leaves_the_earlier_table(spark, scratch):
+    good = spark.createDataFrame([("f", 1, "0;A;x;1;01-05-2017 10:00:00;0;")], "source_file string, line_no bigint, value string")
+    bad = good.union(spark.createDataFrame([("f", 2, "too;short")], good.schema))
+    I.load_reading_lines(spark, good, scratch, on_malformed="fail")
+    with pytest.raises((PySparkException, Py4JJavaError), match="MalformedLine"):
+        I.load_reading_lines(spark, bad, scratch, on_malformed="fail")
+    assert spark.read.parquet(f"{scratch}/readings").count() == 1
+
+
+def test_strict_report_raises_other_errors(spark, scratch):
+    lines = spark.createDataFrame([("f", 1, "0;A;x;1;01-05-2017 10:00:00;0;")], "source_file string, line_no bigint, value string")
+    with open(f"{scratch}/file", "w"):
+        pass
+    with pytest.raises((PySparkException, Py4JJavaError), match="not a directory"):
+        I.strict_ingest_report(spark, lines, f"{scratch}/file").collect()
+
+
 def test_runouts_from_lines_equal_typed(spark):
     lines = spark.createDataFrame(reading_line_rows(), LINES_SCHEMA)
     from_lines = [tuple(r) for r in I.runouts_per_station_from_lines(lines).collect()]

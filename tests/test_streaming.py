@@ -161,12 +161,36 @@ def test_running_and_sliding_peaks(spark, scratch):
     running = pageviews.running_peaks(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp").collect()
     assert {r["views"] for r in running if r["batch_id"] == 2 and r["page"] == "Alpha"} == {100}
     land_files(spark, [a, b, c], f"{scratch}/landing2", scratch)
-    sliding = pageviews.sliding_peaks(spark, f"{scratch}/landing2", f"{scratch}/out2", f"{scratch}/state2",
+    sliding = pageviews.sliding_peaks(spark, f"{scratch}/landing2", f"{scratch}/state2",
                                       f"{scratch}/cp2").collect()
     alpha2 = {r["views"] for r in sliding if r["batch_id"] == 2 and r["page"] == "Alpha"}
     assert alpha2 == {9}
 
 
+def test_late_uploads_of_old_files_are_counted(spark, scratch):
+    """A file whose modification time lies 8 days behind the newest one seen still counts after a restart."""
+    landing, frames = f"{scratch}/landing", day_frames(spark)
+    land_files(spark, frames[:1], landing, scratch)
+    rankings.running_ranking(spark, landing, f"{scratch}/out", f"{scratch}/cp")
+    land_files(spark, frames[1:], landing, scratch, start=1)
+    os.utime(os.path.join(landing, "000001.parquet"), (1_500_000_000 - 8 * 86_400,) * 2)
+    got = rankings.running_ranking(spark, landing, f"{scratch}/out", f"{scratch}/cp")
+    assert {r.batch_id for r in got.collect()} == {0, 1, 2}
+
+
+def test_stream_pageview_lines_across_restart(spark, scratch):
+    lines = [("pv-0", 1, "pedia;A;en;5"), ("pv-0", 2, "bad"), ("pv-1", 1, "pedia;B;en;x"), ("pv-1", 2, "pedia;B;en; 7 "), ("pv-2", 1, "news;C;de;0")]
+    df = spark.createDataFrame(lines, LINES_SCHEMA)
+    frames = [df.where(df.source_file == f"pv-{i}") for i in range(3)]
+    run = lambda: ingest.stream_pageview_lines(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", batch_partitions=1)
+    land_files(spark, frames[:1], f"{scratch}/landing", scratch)
+    assert run().count() == 1
+    land_files(spark, frames[1:], f"{scratch}/landing", scratch, start=1)
+    assert sorted((r.page, r.views) for r in run().collect()) == [("A", 5), ("B", 7), ("C", 0)]
+    bad = ingest.quarantine_table(spark, f"{scratch}/out", "pageviews").collect()
+    assert sorted((r.value, r.reason) for r in bad) == [("bad", "fields"), ("pedia;B;en;x", "views")]
+
+
 def test_show_each_batch_prints_rows(spark, scratch, capsys):
     from pyspark.sql import functions as F
 

@@ -11,6 +11,8 @@ names it; drop mode keeps going and leaves the line to the quarantine.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -63,14 +65,22 @@ def load_reading_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
                        on_malformed: str = "drop") -> DataFrame:
     """Write typed readings to ``out_dir/readings`` and malformed lines to ``out_dir/quarantine``.
 
-    Returns the typed table as written.  In fail mode nothing is written
-    when a malformed line exists: the typed write fails first, naming it.
+    Returns the typed table as written.  In fail mode all lines are parsed before
+    anything is written: a malformed one stops the load, which names it, and an
+    earlier load in ``out_dir`` stays as it was.
     """
+    if on_malformed == "fail":
+        _parse_all(parse_reading_lines(lines, "fail"))
     sinks.write_table(parse_reading_lines(lines, on_malformed), f"{out_dir}/readings")
     sinks.write_table(reading_line_quarantine(lines), f"{out_dir}/quarantine")
     return sinks.read_table(spark, f"{out_dir}/readings", TYPED_READINGS_SCHEMA)
 
 
+def _parse_all(typed: DataFrame) -> None:
+    """Compute every row and keep none; raises what parsing raises."""
+    typed.write.format("noop").mode("overwrite").save()
+
+
 def reading_file_quality(lines: DataFrame) -> DataFrame:
     """Per raw readings file: lines, malformed lines, unusable values and run-outs."""
     c = reading_line_checks(lines)
@@ -104,7 +114,7 @@ def strict_ingest_report(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     One row: ``outcome`` (``loaded`` or ``stopped``), ``typed_rows`` written,
     and for a stop the file, line number and text of the first malformed
     line, plus the error Spark raised.  The typed table is only written when
-    every line is well-formed.
+    every line is well-formed.  Any other error is raised.
     """
     try:
         typed = load_reading_lines(spark, lines, out_dir, on_malformed="fail")
@@ -112,10 +122,11 @@ def strict_ingest_report(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         return spark.createDataFrame(
             [("loaded", n, None, None, None, None)],
             "outcome string, typed_rows bigint, source_file string, line_no bigint, value string, error string")
-    except Exception as exc:  # the Spark job failed on a malformed line
-        message = str(exc)
-        marker = message.find("MalformedLine")
-        detail = message[marker:marker + 400] if marker >= 0 else message[:400]
+    except (PySparkException, Py4JJavaError) as exc:
+        _, marker, detail = str(exc).partition("MalformedLine")
+        if not marker:
+            raise
+        detail = marker + detail.partition("\n")[0]
         first = first_malformed_reading_line(lines)
         return first.select(F.lit("stopped").alias("outcome"), F.lit(0).cast("long").alias("typed_rows"),
                             "source_file", "line_no", "value", F.lit(detail).alias("error"))
@@ -125,7 +136,12 @@ def strict_ingest_report(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
 def load_pageview_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
                         on_malformed: str = "drop") -> DataFrame:
-    """Write typed page views to ``out_dir/page_views`` and the rest to ``out_dir/quarantine``."""
+    """Write typed page views to ``out_dir/page_views`` and the rest to ``out_dir/quarantine``.
+
+    Fail mode parses all lines before it writes, as in ``load_reading_lines``.
+    """
+    if on_malformed == "fail":
+        _parse_all(parse_pageview_lines(lines, "fail"))
     sinks.write_table(parse_pageview_lines(lines, on_malformed), f"{out_dir}/page_views")
     sinks.write_table(pageview_line_quarantine(lines), f"{out_dir}/quarantine")
     return sinks.read_table(spark, f"{out_dir}/page_views", TYPED_PAGE_VIEWS_SCHEMA)

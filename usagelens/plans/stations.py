@@ -137,12 +137,18 @@ where rank <= 10
 
 
 def weekly_runout_ranking(readings: DataFrame) -> DataFrame:
-    """Stations ranked by run-outs within each Monday-to-Sunday week; ties share a rank."""
+    """Stations ranked by run-outs within each Monday-to-Sunday week; ties share a rank.
+
+    Ranks come from how many stations have each number of run-outs, a few rows per
+    week, so no task sorts all stations of a week.
+    """
     weekly = (_timed_runouts(readings)
               .groupBy(week_start("ts").alias("week_start"), "station")
               .agg(F.count(F.lit(1)).alias("runouts")))
-    w = Window.partitionBy("week_start").orderBy(F.desc("runouts"))
-    return weekly.withColumn("rank", F.rank().over(w).cast("int"))
+    above = Window.partitionBy("week_start").orderBy(F.desc("runouts")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (weekly.groupBy("week_start", "runouts").agg(F.count(F.lit(1)).alias("stations"))
+             .select("week_start", "runouts", (F.coalesce(F.sum("stations").over(above), F.lit(0)) + 1).cast("int").alias("rank")))
+    return weekly.join(ranks, ["week_start", "runouts"]).select("week_start", "station", "runouts", "rank")
 
 
 WEEKLY_RUNOUT_RANKING_SQL = """

@@ -97,9 +97,11 @@ def parse_reading_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFra
     ``line_no``, then the seven typed fields.
     """
     df = _with_fields(lines, 7, on_malformed, "readings", strip_cr=True)
-    p = F.col("_parts")
-    return df.select(
-        "source_file", "line_no",
+    return df.select("source_file", "line_no", *_reading_columns(F.col("_parts")))
+
+
+def _reading_columns(p: Column) -> list[Column]:
+    return [
         parse_int(F.get(p, 0), "int").alias("status"),
         F.get(p, 1).alias("station"),
         F.get(p, 2).alias("field_2"),
@@ -107,7 +109,19 @@ def parse_reading_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFra
         parse_reading_ts(F.get(p, 4)).alias("ts"),
         parse_int(F.get(p, 5), "int").alias("bikes_available"),
         F.get(p, 6).alias("field_6"),
-    )
+    ]
+
+
+def sort_reading_lines(lines: DataFrame) -> DataFrame:
+    """Every raw readings line once, parsed, with ``value``, ``fields`` and ``malformed``.
+
+    Rows with ``malformed`` false are ``parse_reading_lines`` in drop mode, the
+    others ``reading_line_quarantine``; their typed columns mean nothing.
+    """
+    parts = split_fields(strip_one_cr("value"))
+    fields = F.size(parts).cast("int")
+    return lines.select("source_file", "line_no", *_reading_columns(parts), "value", fields.alias("fields"),
+                        (fields != 7).alias("malformed"))
 
 
 def reading_line_quarantine(lines: DataFrame) -> DataFrame:
@@ -171,6 +185,20 @@ def pageview_line_quarantine(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def sort_pageview_lines(lines: DataFrame) -> DataFrame:
+    """Every raw page-view line once, parsed, with ``value``, ``reason`` and ``malformed``.
+
+    Rows with ``malformed`` false are ``parse_pageview_lines`` in drop mode, the
+    others ``pageview_line_quarantine``; their typed columns mean nothing.
+    """
+    parts = split_fields(F.col("value"))
+    views = _views_ok(F.get(parts, 3))
+    reason = F.when(F.size(parts) != 4, F.lit("fields")).when(views.isNull(), F.lit("views"))
+    return lines.select("source_file", "line_no", F.get(parts, 0).alias("project"), F.get(parts, 1).alias("page"),
+                        F.get(parts, 2).alias("lang"), views.alias("views"), "value", reason.alias("reason"),
+                        reason.isNotNull().alias("malformed"))
+
+
 def parse_keyed_lines(lines: DataFrame, value: str = "value", on_malformed: str = "fail") -> DataFrame:
     """Parse ``project_lang<TAB>(page,views)`` lines back into columns.
 

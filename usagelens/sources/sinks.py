@@ -16,18 +16,17 @@ def write_text_lines(df: DataFrame, path: str, column: str = "value") -> None:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text lines back as ``value``."""
-    return spark.read.text(path)
+    """Read text lines back as ``value``; a carriage return stays part of its line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Write a Parquet table partitioned by one column, replacing earlier contents.
 
-    No shuffle by the partition value: a hot value would land in one task.
-    Each task sorts its rows by the partition column and writes one file per
-    value it holds; ``maxRecordsPerFile`` caps file size.
+    Rows are rebalanced by the partition value, so a value gives few files;
+    adaptive execution splits a hot value over several tasks.
     """
-    (df.write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
      .partitionBy(partition_by).parquet(path))
 
 

@@ -1,34 +1,31 @@
 """Ingest raw line files as they land, one file per micro-batch.
 
-Each batch parses its lines with the batch parsers (drop mode) and writes
-the typed rows and the quarantined lines under its batch id.  A batch that
-is replayed after a crash rewrites its own folders, and a restart resumes at
-the first batch not committed in the checkpoint, so every line ends up
-exactly once in one of the two tables.
+Each batch parses its lines once and writes them in one job under its batch id,
+in separate folders for typed rows and quarantined lines.  A batch that is
+replayed after a crash rewrites its own folder, and a restart resumes at the
+first batch not committed in the checkpoint, so every line ends up exactly once
+in one of the two tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from usagelens.plans.ingest import (PAGEVIEW_QUARANTINE_SCHEMA, READING_QUARANTINE_SCHEMA,
                                     TYPED_PAGE_VIEWS_SCHEMA, TYPED_READINGS_SCHEMA)
-from usagelens.sources.lines import (parse_pageview_lines, parse_reading_lines, pageview_line_quarantine,
-                                     reading_line_quarantine)
+from usagelens.sources.lines import sort_pageview_lines, sort_reading_lines
 from usagelens.sources.tables import LINES_SCHEMA
 from usagelens.sources.textfiles import line_file_stream, number_lines
-from usagelens.streaming.runner import (landing_stream, read_all_batches, run_available, stream_session,
-                                        write_batch)
+from usagelens.streaming.runner import landing_stream, read_all_batches, run_available, stream_session, write_batch
 
 
-def _ingest(spark, landing, out, checkpoint, parse, quarantine, text=False):
+def _ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, sort: Callable[[DataFrame], DataFrame],
+            text: bool = False) -> None:
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        if text:
-            lines = number_lines(lines)
-        lines = lines.persist()
-        write_batch(parse(lines, "drop"), f"{out}/typed", batch_id)
-        write_batch(quarantine(lines), f"{out}/quarantine", batch_id)
-        lines.unpersist()
+        write_batch(sort(number_lines(lines) if text else lines), out, batch_id, partition_by="malformed")
 
     stream = line_file_stream(spark, landing) if text else landing_stream(spark, landing, LINES_SCHEMA)
     run_available(stream, on_batch, checkpoint)
@@ -42,7 +39,7 @@ def stream_reading_lines(spark: SparkSession, landing: str, out: str, checkpoint
     with ``text=True``, the raw text files themselves.
     """
     ss = stream_session(spark, batch_partitions)
-    _ingest(ss, landing, out, checkpoint, parse_reading_lines, reading_line_quarantine, text)
+    _ingest(ss, landing, out, checkpoint, sort_reading_lines, text)
     return typed_table(spark, out, TYPED_READINGS_SCHEMA)
 
 
@@ -50,14 +47,19 @@ def stream_pageview_lines(spark: SparkSession, landing: str, out: str, checkpoin
                           text: bool = False, batch_partitions: int | None = None) -> DataFrame:
     """Ingest landed page-view files (line tables, or raw text with ``text=True``)."""
     ss = stream_session(spark, batch_partitions)
-    _ingest(ss, landing, out, checkpoint, parse_pageview_lines, pageview_line_quarantine, text)
+    _ingest(ss, landing, out, checkpoint, sort_pageview_lines, text)
     return typed_table(spark, out, TYPED_PAGE_VIEWS_SCHEMA)
 
 
-def typed_table(spark: SparkSession, out: str, schema) -> DataFrame:
-    return read_all_batches(spark, f"{out}/typed", schema).drop("batch_id")
+def _sorted_table(spark: SparkSession, out: str, schema: StructType, malformed: bool) -> DataFrame:
+    rows = read_all_batches(spark, out, StructType([*schema.fields, StructField("malformed", BooleanType())]))
+    return rows.where(rows.malformed == malformed).select(*schema.names)
+
+
+def typed_table(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    return _sorted_table(spark, out, schema, malformed=False)
 
 
 def quarantine_table(spark: SparkSession, out: str, kind: str = "readings") -> DataFrame:
     schema = READING_QUARANTINE_SCHEMA if kind == "readings" else PAGEVIEW_QUARANTINE_SCHEMA
-    return read_all_batches(spark, f"{out}/quarantine", schema).drop("batch_id")
+    return _sorted_table(spark, out, schema, malformed=True)

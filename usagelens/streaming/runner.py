@@ -15,6 +15,7 @@ transactional sink).
 from __future__ import annotations
 
 import time
+import warnings
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,22 @@ def stream_session(spark: SparkSession, batch_partitions: int | None = None) ->
         return spark
     own = spark.newSession()
     own.conf.set("spark.sql.shuffle.partitions", str(batch_partitions))
+    if batch_partitions == 1:  # so few rows that generating code for each batch costs more than it saves
+        own.conf.set("spark.sql.codegen.wholeStage", "false")
     return own
 
 
+#: The file source skips, without a word, files this much older than the newest it has
+#: seen; its own default is a week, which a late upload can exceed.  The price of never
+#: skipping is that the names of all files seen stay in memory, about 100 bytes each.
+MAX_FILE_AGE = "36500d"
+
+
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
                    files_per_batch: int = 1) -> DataFrame:
     """Parquet files of ``landing`` as a stream, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
             .parquet(landing))
 
 
@@ -92,7 +101,11 @@ def run_for(queries: Iterable[StreamingQuery], seconds: float, drain_seconds: fl
             q.awaitTermination(remaining)
     for q in queries:
         limit = time.monotonic() + drain_seconds
-        while q.isActive and q.status.get("isTriggerActive") and time.monotonic() < limit:
+        while q.isActive and q.status.get("isTriggerActive"):
+            if time.monotonic() >= limit:
+                warnings.warn(f"stopping query {q.id} inside a micro-batch after {drain_seconds} s; "
+                              "a restart runs that batch again")
+                break
             time.sleep(0.05)
         q.stop()
 
@@ -116,9 +129,10 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one batch's rows to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(batch_path(root, batch_id))
 
 
 def with_batch_id(schema: StructType) -> StructType:
