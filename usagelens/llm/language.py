@@ -150,6 +150,11 @@ def decide(model: LanguageFilter, texts: list[bytes]) -> tuple[np.ndarray, np.nd
     return names, np.where(lettered, shares.max(axis=1), 0.0)
 
 
+def _share(docs: DataFrame, model: LanguageFilter) -> Broadcast:
+    """The filter's fields for every task, as plain values that load without this package; slots fix their size."""
+    return docs.sparkSession.sparkContext.broadcast((model.languages, model.slots))
+
+
 def _texts(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
 
@@ -158,7 +163,7 @@ def _predict(shared: Broadcast):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
-                names, sure = decide(shared.value, _texts(data, offsets))
+                names, sure = decide(LanguageFilter(*shared.value), _texts(data, offsets))
                 keep = [i for i, n in enumerate(rows.schema.names) if n != "text"]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(i) for i in keep), pa.array(names, pa.string()), pa.array(sure)],
@@ -175,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     n-grams that the language holds.
     """
     ship_functions()
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the number of slots
+    shared = _share(docs, model)
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _predict(shared), "doc_id long, text_key long, lang_pred string, score double")
 
@@ -187,12 +192,12 @@ def drop_unidentified(docs: DataFrame, model: LanguageFilter, least_score: float
     their n-grams with every language.  If no language was learned, all go.
     """
     ship_functions()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _share(docs, model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
-                names, sure = decide(shared.value, _texts(data, offsets))
+                names, sure = decide(LanguageFilter(*shared.value), _texts(data, offsets))
                 yield rows.filter(pa.array((names != UNKNOWN) & (sure >= least_score)))
 
     return docs.mapInArrow(keep, docs.schema)
