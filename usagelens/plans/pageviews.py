@@ -161,6 +161,23 @@ from page_views where views > 0 group by 1, 2, 3
 """
 
 
+def hourly_views_anomalies(views: DataFrame, multiple: float = 10) -> DataFrame:
+    """Page-hours with more than ``multiple`` times the page's median hourly views."""
+    page = ["project", "lang", "page"]
+    hourly = with_hour(positive(views)).groupBy("hour", *page).agg(F.sum("views").cast("long").alias("views"))
+    median = F.median("views").over(Window.partitionBy(*page))  # one row per hour
+    return hourly.withColumn("median_views", median).where(F.col("views") > multiple * F.col("median_views"))
+
+
+HOURLY_VIEWS_ANOMALIES_SQL = f"""
+select * from (
+  select *, median(views) over (partition by project, lang, page) as median_views from (
+    select {_HOUR_SQL} as hour, project, lang, page, sum(views)::bigint as views
+    from page_views where views > 0 group by 1, 2, 3, 4))
+where views > 10 * median_views
+"""
+
+
 def daily_top_page_per_project_lang(views: DataFrame) -> DataFrame:
     """Each day's page with the largest daily total per project and language."""
     daily = (with_hour(positive(views))
@@ -296,6 +313,10 @@ def hourly_views_per_project_lang_job(spark, folder):
     return hourly_views_per_project_lang(_v(spark, folder))
 
 
+def hourly_views_anomalies_job(spark, folder):
+    return hourly_views_anomalies(tables.page_views(spark, folder))
+
+
 def daily_top_page_per_project_lang_job(spark, folder):
     return daily_top_page_per_project_lang(_v(spark, folder))
 

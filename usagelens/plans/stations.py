@@ -195,6 +195,20 @@ where usable > 0
 """
 
 
+def runout_share_by_status(readings: DataFrame) -> DataFrame:
+    """Share of each station's readings that have each status, null included, to spot failing stations."""
+    counts = readings.groupBy("station", "status").agg(F.count(F.lit(1)).alias("readings"))
+    every = F.sum("readings").over(Window.partitionBy("station"))  # one row per status
+    return counts.withColumn("share", F.col("readings").cast("double") / every)
+
+
+RUNOUT_SHARE_BY_STATUS_SQL = """
+select station, status, count(*)::bigint as readings,
+       count(*)::double / sum(count(*)) over (partition by station) as share
+from station_readings group by station, status
+"""
+
+
 # --------------------------------------------------------------------------- profiles
 
 def runout_weekday_hour_profile(readings: DataFrame, station: str = DEFAULT_STATION) -> DataFrame:
@@ -678,6 +692,10 @@ def station_runout_rate_job(spark, folder):
     return station_runout_rate(_r(spark, folder))
 
 
+def runout_share_by_status_job(spark, folder):
+    return runout_share_by_status(_r(spark, folder))
+
+
 def runout_weekday_hour_profile_job(spark, folder, station: str = DEFAULT_STATION):
     return runout_weekday_hour_profile(_r(spark, folder), station)
 
