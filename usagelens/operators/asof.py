@@ -6,7 +6,7 @@ hot key in one task.  The lookup is split by day instead:
 1. same day: targets and the key's distinct event times of that day are
    unioned and ordered by time, latest first; a running ``min`` over the rows
    before each target gives the earliest later event.  A window partition is
-   one key-day of distinct times.
+   one key-day; targets keep all their columns on the way.
 2. later days: each key-day's first event time, then a running ``min`` over
    the key's later days (one row per key-day, so a partition grows with the
    number of days, not with rows).
@@ -32,30 +32,19 @@ def next_event_after(targets: DataFrame, events: DataFrame, keys: Sequence[str],
     event exists.
     """
     keys = list(keys)
-    ts_type = events.schema[event_ts].dataType
-    ev = events.select(*keys, day_col, event_ts).distinct()
-    # Distinct target times: equal targets share one answer.
-    tgt = targets.select(*keys, day_col, F.col(target_ts).alias("_t")).distinct()
-
-    merged = (tgt.select(*keys, day_col, "_t", F.lit(1).alias("_kind"),
-                         F.lit(None).cast(ts_type).alias("_ev"))
-              .unionByName(ev.select(*keys, day_col, F.col(event_ts).alias("_t"),
-                                     F.lit(0).alias("_kind"), F.col(event_ts).alias("_ev"))))
-    before = (Window.partitionBy(*keys, day_col)
-              .orderBy(F.desc("_t"), F.desc("_kind"))
+    ev = events.select(*keys, day_col, F.col(event_ts).alias("_ev")).distinct()
+    merged = (targets.withColumns({"_t": F.col(target_ts), "_target": F.lit(True)})
+              .unionByName(ev.withColumn("_t", F.col("_ev")), allowMissingColumns=True))
+    # Of equal times the target comes first, latest time first: its own instant is not "later".
+    before = (Window.partitionBy(*keys, day_col).orderBy(F.desc("_t"), F.desc("_target"))
               .rowsBetween(Window.unboundedPreceding, -1))
-    same_day = (merged.withColumn("_same", F.min("_ev").over(before))
-                .where(F.col("_kind") == 1)
-                .select(*keys, day_col, "_t", "_same"))
+    same_day = merged.withColumn("_same", F.min("_ev").over(before)).where("_target")
 
-    days = (ev.groupBy(*keys, day_col).agg(F.min(event_ts).alias("_first"))
-            .unionByName(tgt.select(*keys, day_col).distinct()
-                         .withColumn("_first", F.lit(None).cast(ts_type)))
+    days = (ev.groupBy(*keys, day_col).agg(F.min("_ev").alias("_first"))
+            .unionByName(targets.select(*keys, day_col).distinct(), allowMissingColumns=True)
             .groupBy(*keys, day_col).agg(F.min("_first").alias("_first")))
     later = (Window.partitionBy(*keys).orderBy(F.desc(day_col))
              .rowsBetween(Window.unboundedPreceding, -1))
     later_days = days.select(*keys, day_col, F.min("_first").over(later).alias("_later"))
-
-    answers = (same_day.join(later_days, [*keys, day_col], "left")
-               .select(*keys, day_col, "_t", F.coalesce("_same", "_later").alias(out_col)))
-    return targets.join(answers.withColumnRenamed("_t", target_ts), [*keys, day_col, target_ts], "left")
+    return (same_day.join(later_days, [*keys, day_col], "left")
+            .select(*targets.columns, F.coalesce("_same", "_later").alias(out_col)))

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.columns import (WEEKDAY_NAMES, epoch_seconds_wallclock, is_runout,
-                                         reading_day)
-from usagelens.operators.asof import next_event_after
+                                         is_usable, reading_day)
 from usagelens.session import checkpoint_root
 from usagelens.sources import tables
 
@@ -55,16 +54,15 @@ def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) ->
     """
     checkpoint_root(readings.sparkSession)
     profiles = station_profiles(readings).checkpoint()  # fitted, then transformed
-    n = max(1, min(k, profiles.count()))
-    model = KMeans(k=n, seed=seed, featuresCol="profile", predictionCol="cluster", maxIter=50).fit(profiles)
+    model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster", maxIter=50).fit(profiles)
     arr = vector_to_array("profile")
     peak = F.array_position(arr, F.array_max(arr)) - 1
     names = F.array(*[F.lit(d) for d in WEEKDAY_NAMES])
     peak_slot = F.format_string("%s_%02d", F.element_at(names, (peak / 24).cast("int") + 1), peak % 24)
     out = (model.transform(profiles)
            .select("station", F.col("cluster").cast("int"), "runouts", peak_slot.alias("peak_slot")))
-    size = F.count(F.lit(1)).over(Window.partitionBy("cluster"))
-    return out.withColumn("cluster_size", size)
+    sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))  # at most k rows
+    return out.join(F.broadcast(sizes), "cluster").select("station", "cluster", "runouts", "peak_slot", "cluster_size")
 
 
 # --------------------------------------------------------------------------- risk model
@@ -72,25 +70,23 @@ def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) ->
 def risk_examples(readings: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     """One example per distinct usable reading (status 0, known bikes, known time).
 
-    Label 1 when the same station has a run-out reading later than the
-    reading and at most ``horizon_minutes`` after it, on any day.  The look-up
-    is the day-split as-of operator, so a hot station is not one task.
+    Label 1 when the same station has a run-out reading later than the reading and at
+    most ``horizon_minutes`` after it.  Readings are ordered within a station and day,
+    so a hot station is not one task; a run-out soon after midnight is also placed in
+    the day before, where the readings that precede it are.
     """
-    usable = (readings.where((F.col("status") == 0) & F.col("bikes_available").isNotNull()
-                             & F.col("ts").isNotNull())
-              .select("station", "ts", "bikes_available", reading_day("ts").alias("day"))
-              .distinct())
-    # Read three times by the look-up: written once to the shared checkpoint folder.
-    checkpoint_root(readings.sparkSession)
-    usable = usable.checkpoint()
-    runouts = readings.where(is_runout() & F.col("ts").isNotNull()).select(
-        "station", "ts", reading_day("ts").alias("day"))
-    found = next_event_after(usable, runouts, ["station"], target_ts="ts", out_col="next_runout")
-    gap = epoch_seconds_wallclock("next_runout") - epoch_seconds_wallclock("ts")
-    return found.select(
-        "station", "ts", "day", "bikes_available",
-        (F.dayofweek("ts") - 1).alias("weekday"), F.hour("ts").alias("hour"),
-        F.coalesce(gap <= horizon_minutes * 60, F.lit(False)).cast("double").alias("label"))
+    usable = (readings.where(is_usable() & F.col("ts").isNotNull())
+              .select("station", "ts", "bikes_available", reading_day("ts").alias("day")).distinct())
+    horizon = F.make_interval(mins=F.lit(horizon_minutes))
+    empty = F.col("bikes_available") == 0
+    first_day = F.when(empty, F.to_date(F.col("ts") - horizon)).otherwise(F.col("day"))
+    placed = usable.withColumn("_day", F.explode(F.sequence(first_day, "day")))
+    ahead = (Window.partitionBy("station", "_day").orderBy(epoch_seconds_wallclock("ts"))
+             .rangeBetween(1, horizon_minutes * 60))
+    label = F.coalesce(F.max(empty.cast("double")).over(ahead), F.lit(0.0))
+    return (placed.withColumn("label", label).where(F.col("_day") == F.col("day"))
+            .select("station", "ts", "day", "bikes_available", (F.dayofweek("ts") - 1).alias("weekday"),
+                    F.hour("ts").alias("hour"), "label"))
 
 
 def _pipeline() -> Pipeline:

@@ -67,11 +67,6 @@ from page_views where views > 0 group by 1, 2
 """
 
 
-def top_page_report_lines(views: DataFrame) -> DataFrame:
-    """``project_lang<TAB>(page, views)`` lines of the top page per project and language."""
-    return top_page_per_project_lang(views).select(report_line().alias("value"))
-
-
 def keyed_pageview_export(views: DataFrame) -> DataFrame:
     """One ``project_lang<TAB>(page,views)`` line per positive row, repeats kept."""
     return positive(views).select(keyed_line().alias("value"))
@@ -194,6 +189,38 @@ group by 1, 2, 3
 """
 
 
+def trending_pages_per_day(views: DataFrame, k: int = 10) -> DataFrame:
+    """Each day's ``k`` pages per project and language that gained most views over the day before.
+
+    A page absent the day before gained all its views.  Days without any page view on
+    the day before are left out, as nothing is known to compare with.
+    """
+    pos = positive(views)
+    day = F.to_date(pageview_file_hour("source_file"))
+    daily = pos.groupBy(day.alias("day"), *PAGE).agg(F.sum("views").cast("long").alias("views"))
+    # One row per day of a page: a page's partition grows with days, not with rows.
+    by_day = Window.partitionBy(*PAGE).orderBy("day")
+    day_before = F.lag("day").over(by_day) == F.date_sub("day", 1)
+    gained = (daily.withColumn("gain", F.col("views") - F.when(day_before, F.lag("views").over(by_day)).otherwise(0))
+              .where(F.col("gain") > 0))
+    comparable = pos.select("source_file").distinct().select(F.date_add(day, 1).alias("day")).distinct()
+    ranked = top_k_per_group(gained.join(comparable, "day", "left_semi"), ["day", "project", "lang"],
+                             [F.desc("gain"), F.col("page")], k)
+    return ranked.select("day", "project", "lang", F.col("rank").cast("int"), "page", "views", "gain")
+
+
+TRENDING_PAGES_PER_DAY_SQL = f"""
+with d as (select {_HOUR_SQL}::date as day, project, lang, page, sum(views)::bigint as views
+           from page_views where views > 0 group by 1, 2, 3, 4),
+g as (select d.*, d.views - coalesce(b.views, 0) as gain
+      from d left join d b on b.day = d.day - 1 and b.project = d.project and b.lang = d.lang and b.page = d.page
+      where d.day - 1 in (select day from d))
+select day, project, lang, rank::int as rank, page, views, gain from (
+  select *, row_number() over (partition by day, project, lang order by gain desc, page) as rank from g where gain > 0)
+where rank <= 10
+"""
+
+
 def lang_view_share_per_project(views: DataFrame) -> DataFrame:
     """Each language's views and share of its project's total views."""
     per_lang = positive(views).groupBy("project", "lang").agg(F.sum("views").cast("long").alias("views"))
@@ -273,10 +300,10 @@ def peak_views_per_page_job(spark, folder):
 
 def top_page_per_project_lang_job(spark, folder, report_path: str | None = None):
     """Top page per project and language; also writes them as report lines, one per record."""
-    views = _v(spark, folder)
     report_path = report_path or work_dir(spark, "top_page_per_project_lang") + "/report"
-    sinks.write_text_lines(top_page_report_lines(views), report_path)
-    return top_page_per_project_lang(views)
+    top = top_page_per_project_lang(_v(spark, folder)).checkpoint()
+    sinks.write_text_lines(top.select(report_line().alias("value")), report_path)
+    return top
 
 
 def keyed_pageview_export_job(spark, folder, out_path: str | None = None):
@@ -340,3 +367,7 @@ def approx_heavy_hitter_pages_job(spark, folder):
 def page_views_by_day_write_job(spark, folder, out_path: str | None = None):
     out_path = out_path or work_dir(spark, "page_views_by_day") + "/table"
     return write_page_views_by_day(spark, _v(spark, folder), out_path)
+
+
+def trending_pages_per_day_job(spark, folder):
+    return trending_pages_per_day(_v(spark, folder))
