@@ -9,9 +9,12 @@ import os
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
+
 from tests.fixtures import PAGE_ROWS, page_views_df, reading_line_rows, readings_df
 from usagelens.sources.tables import LINES_SCHEMA, PAGE_VIEWS_SCHEMA, READINGS_SCHEMA
 from usagelens.streaming import episodes, ingest, pageviews, rankings, windows
+from usagelens.streaming.runner import run_for
 
 DAYS = ["bikeMon_20170501.csv", "bikeMon_20170502.csv", "bikeMon_20170504.csv"]
 
@@ -201,3 +204,69 @@ def test_show_each_batch_prints_rows(spark, scratch, capsys):
                   output_mode="complete")
     out = capsys.readouterr().out
     assert "batch 0" in out and "batch 2" in out and "King's Park" in out
+
+
+def land_text(files, landing):
+    """Write each ``(name, lines)`` as a text file with increasing modification times."""
+    os.makedirs(landing, exist_ok=True)
+    for i, (name, lines) in enumerate(files):
+        with open(f"{landing}/{name}", "w", newline="") as out:
+            out.writelines(f"{line}\n" for line in lines)
+        os.utime(f"{landing}/{name}", (1_500_000_000 + i, 1_500_000_000 + i))
+
+
+def reading_files():
+    return [(name, [text for f, _, text in reading_line_rows() if f == name]) for name in DAYS]
+
+
+def test_rankings_from_text_equal_those_from_tables(spark, scratch):
+    land_files(spark, day_frames(spark), f"{scratch}/tables", scratch)
+    land_text(reading_files(), f"{scratch}/text")
+    typed = rankings.shared_rankings(spark, f"{scratch}/tables", f"{scratch}/o1", f"{scratch}/s1", f"{scratch}/c1")
+    text = rankings.shared_rankings(spark, f"{scratch}/text", f"{scratch}/o2", f"{scratch}/s2", f"{scratch}/c2", text=True)
+    assert Counter(text.collect()) == Counter(typed.collect()) and text.count() > 0
+
+
+def test_rankings_from_text_stop_at_a_malformed_line_and_resume(spark, scratch):
+    files = reading_files()
+    broken = [files[0], (DAYS[1], [*files[1][1], "broken;line"]), files[2]]  # made up for the test
+    land_text(broken, f"{scratch}/text")
+    run = (spark, f"{scratch}/text", f"{scratch}/out", f"{scratch}/state", f"{scratch}/cp")
+    with pytest.raises(Exception, match=f"MalformedLine: readings line {len(files[1][1]) + 1} of {DAYS[1]}"):
+        rankings.shared_rankings(*run, text=True)
+    assert {r["batch_id"] for r in rankings.shared_table(spark, f"{scratch}/out").collect()} == {0}
+    resumed = rankings.shared_rankings(*run, text=True, on_malformed="drop")
+    running = {r["station"]: r["runouts"] for r in resumed.where("ranking = 'running' and batch_id = 2").collect()}
+    assert running == {"King's Park": 7, "Quay": 5, "Mill": 1}
+
+
+def test_live_rankings_stop_after_their_time_and_continue(spark, scratch):
+    files = reading_files()
+    land_text(files[:2], f"{scratch}/text")
+    run = (spark, f"{scratch}/text", f"{scratch}/out", f"{scratch}/state", f"{scratch}/cp")
+    query = rankings.start_shared_rankings(*run, text=True, processing_time="1 second")
+    run_for([query], 12)
+    assert not query.isActive and spark.range(3).count() == 3
+    assert {r["batch_id"] for r in rankings.shared_table(spark, f"{scratch}/out").collect()} == {0, 1}
+    land_text(files, f"{scratch}/text")
+    assert {r["batch_id"] for r in rankings.shared_rankings(*run, text=True).collect()} >= {0, 1, 2}
+
+
+def test_ranking_state_keeps_its_size(spark, scratch):
+    land_files(spark, day_frames(spark) * 2, f"{scratch}/landing", scratch)
+    rankings.shared_rankings(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/state", f"{scratch}/cp")
+    rankings.upsert_totals(spark, f"{scratch}/landing", f"{scratch}/upsert", f"{scratch}/cp2")
+    for kept in ("state/counts", "state/totals", "upsert/totals", "upsert/applied"):
+        assert len(glob.glob(f"{scratch}/{kept}/batch_id=*")) == 2
+
+
+def test_page_peaks_from_text_equal_those_from_tables(spark, scratch, capfd):
+    names = sorted({r[0] for r in PAGE_ROWS})
+    rows = page_views_df(spark)
+    land_files(spark, [rows.where(rows.source_file == n) for n in names], f"{scratch}/tables", scratch)
+    land_text([(n, [f"{p};{page};{lang};{views or 0}" for f, p, page, lang, views in PAGE_ROWS if f == n])
+               for n in names], f"{scratch}/text")
+    typed = pageviews.batch_peaks(spark, f"{scratch}/tables", f"{scratch}/o1", f"{scratch}/c1")
+    text = pageviews.batch_peaks(spark, f"{scratch}/text", f"{scratch}/o2", f"{scratch}/c2", text=True, show=True)
+    assert Counter(text.collect()) == Counter(typed.collect()) and text.count() > 0
+    assert "wikipedia_en\t(Alpha, 100)" in capfd.readouterr().out.replace("\\t", "\t")

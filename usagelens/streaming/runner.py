@@ -79,7 +79,11 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpo
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process every file that has landed, then return; raises if a batch failed."""
-    query = start(stream, on_batch, checkpoint, output_mode)
+    await_end(start(stream, on_batch, checkpoint, output_mode))
+
+
+def await_end(query: StreamingQuery) -> None:
+    """Wait until a query has ended by itself; raises if a batch failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -153,6 +157,20 @@ def read_all_batches(spark: SparkSession, root: str, schema: StructType) -> Data
     return spark.read.schema(with_batch_id(schema)).parquet(root)
 
 
+def write_state(df: DataFrame, root: str, batch_id: int, keep: int) -> None:
+    """Write a batch's state where only the last ``keep`` batches have a folder.
+
+    The folder of the batch ``keep`` before is written over, so the state stays the same
+    size however long the stream runs.  A batch that is retried writes its own again.
+    """
+    write_batch(df, root, batch_id % keep)
+
+
+def read_state(spark: SparkSession, root: str, batch_ids: Iterable[int], schema: StructType, keep: int) -> DataFrame:
+    """State of the listed batches, all among the last ``keep``."""
+    return read_batches(spark, root, [b % keep for b in batch_ids], schema).select(*schema.names)
+
+
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """From a change log with ``batch_id``, the row of each key's latest batch."""
     value_cols = [c for c in changes.columns if c not in keys and c != "batch_id"]
