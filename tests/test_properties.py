@@ -1,13 +1,16 @@
 """Properties that tie jobs together, approximate answers checked against exact ones."""
 
 import os
+import random
 from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from usagelens.plans import arrivals, pageviews, stations
 from usagelens.sources import tables
+from usagelens.sources.tables import FILE_ARRIVALS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +140,19 @@ def test_written_tables_replace_on_rerun(spark, sf0001, scratch):
     assert first == second == tables.readings(spark, sf0001).distinct().count()
     nulls = spark.read.parquet(path).where("day is null").count()
     assert nulls == tables.readings(spark, sf0001).distinct().where("ts is null").count()
+
+
+@pytest.mark.parametrize("blocks", [1, 5, 64])
+def test_overtaken_files_in_any_number_of_blocks(spark, blocks):
+    # Made up for the test: files of two feeds, many landing at the same time and some never.
+    rng = random.Random(blocks)
+    start = datetime(2017, 5, 1, tzinfo=timezone.utc)
+    rows = [(f"f{rng.randrange(10**6)}-{i}", feed, rng.choice([None, *[start + timedelta(hours=h) for h in range(40)]]), True)
+            for feed, n in (("a", 150), ("b", 3)) for i in range(n)]
+    expected = {}
+    for name, feed, landed, _ in rows:
+        n = sum(f == feed and other > name and at is not None and at < landed for other, f, at, _ in rows) if landed else 0
+        if n:
+            expected[name] = n
+    got = arrivals.out_of_order_files(spark.createDataFrame(rows, FILE_ARRIVALS_SCHEMA), blocks).collect()
+    assert len(got) == len(expected) and {r["source_file"]: r["overtaken_by"] for r in got} == expected

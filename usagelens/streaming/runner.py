@@ -134,8 +134,11 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one batch's rows to its own folder, replacing a previous attempt."""
-    writer = df.write.mode("overwrite")
+    """Write one batch's rows to its own folder, replacing a previous attempt.
+
+    The stream's checkpoint says which batches are complete, so no marker file is written.
+    """
+    writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(batch_path(root, batch_id))
 
 
