@@ -23,6 +23,13 @@ _TURNS = "array<struct<role:string,text:string>>"
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: What may follow the bracket of a control string of common chat templates (``<|...|>``, ``<s>``, ``</s>``, ``[INST]``, ``[/INST]``).
 _CONTROL = r"(?=\\*(?:\||/?s>|/?INST\]))"
+#: Strict JSON with strings and numbers of any length.
+_JSON = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "columnNameOfCorruptRecord": "_broken"}
+_INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+#: Field names, the quotes of texts, and the first digit of long numbers are groups; the rest of what matches says nothing about the schema.
+_VALUES = rf'(?s)("{_INSIDE}"(?=\s*+:))|("){_INSIDE}(")|([0-9])[0-9]{{99,}}+'
+#: Characters without which a record's bare schema can't be too large for a variant (128 MiB).
+_LARGE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -41,8 +48,8 @@ class Layout:
     text: str = ""
     fixed: tuple[tuple[str, str], ...] = ()
 
-    def read(self, record: Column) -> Column:
-        row = F.from_json(record, self.fields)
+    def read(self, row: Column) -> Column:
+        """The turns of a record given as a struct."""
         if self.turns:
             return F.transform(row[self.turns], lambda t: F.struct(t[self.role].alias("role"), t[self.text].alias("text")))
         turns: list[tuple[str, list[Column]]] = []
@@ -71,35 +78,50 @@ ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assi
 
 
 def schema_fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a JSON record; value types don't matter, nor does the order of fields."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
-    return F.xxhash64(F.regexp_replace(schema, r": [A-Z]+(\([0-9,]+\))?(?=[,>])", ""))
+    """Hash of the nested field paths of a JSON record; value types don't matter, nor does the order of fields.
+
+    Texts are emptied before the record is parsed, so their length doesn't matter
+    either.  A valid record that is too large all the same raises an error.
+    """
+    valid = F.from_json(record, "_broken string", _JSON)["_broken"].isNull()
+    bare = F.when(valid, F.regexp_replace(record, _VALUES, "$1$2$3$4"))
+    schema = F.schema_of_variant(F.try_parse_json(bare))
+    too_large = F.raise_error(F.lit("a JSON record has too many values to tell its layout")).cast("long")
+    return F.when(schema.isNull() & (F.length(bare) > _LARGE), too_large).otherwise(
+        F.xxhash64(F.regexp_replace(schema, r": [A-Z]+(\([0-9,]+\))?(?=[,>])", "")))
 
 
-def _known_fingerprints(df: DataFrame, layouts: list[Layout]) -> list[int]:
-    """The fingerprint of each layout, from an example record that holds all its fields."""
+def _type_fingerprints(df: DataFrame, types: list[DataType]) -> list[int]:
+    """The fingerprint of each record type, from an example record that holds all its fields."""
     def example(kind: DataType) -> object:
         if kind.typeName() == "struct":
             return {f.name: example(f.dataType) for f in kind.fields}
         return [example(kind.elementType)] if kind.typeName() == "array" else "x"
 
-    records = [json.dumps(example(StructType.fromDDL(layout.fields))) for layout in layouts]
+    records = [json.dumps(example(kind)) for kind in types]
     return list(df.sparkSession.range(1).select(*[schema_fingerprint(F.lit(r)).alias(f"f{i}") for i, r in enumerate(records)]).first())
 
 
 def to_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS, roles: dict[str, str] | None = None) -> DataFrame:
-    """``records`` with its JSON column ``record`` read as ``layout`` (name) and ``turns`` (role and text).
+    """``records`` with its column ``record``, JSON or a struct, read as ``layout`` (name) and ``turns`` (role and text).
 
     A record that is null, no JSON or of no known layout has a null layout and
     turns.  Null texts and roles are empty.  ``roles`` renames roles.
     """
-    mark = schema_fingerprint(F.col("record"))
-    known = list(zip(_known_fingerprints(records, layouts), layouts))
+    record, kind = F.col("record"), records.schema["record"].dataType
+    types = [StructType.fromDDL(layout.fields) for layout in layouts]
+    if isinstance(kind, StructType):  # all records have the layout of their type
+        own, *marks = _type_fingerprints(records, [kind, *types])
+        known = [(m, layout) for m, layout in zip(marks, layouts) if m == own]
+        mark, row = F.when(record.isNotNull(), F.lit(own)), lambda layout: record
+    else:
+        known = list(zip(_type_fingerprints(records, types), layouts))
+        mark, row = schema_fingerprint(record), lambda layout: F.from_json(record, layout.fields, _JSON)
     pick = lambda value: reduce(lambda rest, k: F.when(F.col("_mark") == k[0], value(k[1])).otherwise(rest), known, F.lit(None))
     rename = lambda role: reduce(lambda rest, r: F.when(role == r[0], F.lit(r[1])).otherwise(rest), (roles or {}).items(), role)
     marked = records.withColumn("_mark", mark)
     read = marked.withColumn("layout", pick(lambda x: F.lit(x.name)).cast("string")).withColumn(
-        "turns", pick(lambda x: x.read(F.col("record"))).cast(_TURNS))
+        "turns", pick(lambda x: x.read(row(x))).cast(_TURNS))
     clean = F.transform("turns", lambda t: F.struct(F.coalesce(rename(t["role"]), F.lit("")).alias("role"),
                                                     F.coalesce(t["text"], F.lit("")).alias("text")))
     return read.withColumn("turns", clean).drop("_mark")
@@ -149,13 +171,13 @@ def read_loss_text(formatted: Column, loss: Column) -> Column:
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
-    """One JSON record per conversation from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One record per conversation, a struct of its ``turns``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns go by number, null first; rows that share one, by role, then text.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = F.transform(F.array_sort(F.collect_list(turn)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    return rows.groupBy("conv_id").agg(F.to_json(F.struct(turns.alias("turns"))).alias("record"))
+    return rows.groupBy("conv_id").agg(F.struct(turns.alias("turns")).alias("record"))
 
 
 def format_digests(rows: DataFrame) -> DataFrame:
