@@ -13,6 +13,7 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,11 @@ KINDS = ("assign", "access", "hex", "random")
 #: Encodings by the characters that a token may have, in the order of their values; the first that fits is taken.
 ENCODINGS = {
     "0123456789abcdef": r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$",
+    "abcdefghijklmnopqrstuvwxyz234567": r"^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+$",
+    "0123456789abcdefghijklmnopqrstuvwxyz": r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$",
     "0123456789ABCDEF": r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567": r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$",
+    "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ": r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/": r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_": r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$",
 }
@@ -66,11 +70,16 @@ def _normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.least(z * (1.5976 + 0.07056 * z * z), F.lit(600.0)), F.lit(-600.0))))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, not again for each element that ``use`` goes through."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
+
+
 def randomness_p_value(token: Column) -> Column:
     """How well a token fits random characters of its inferred encoding; null when no encoding fits.
 
-    The smallest of three p-values, times three: chi-squared over eight equal parts
-    of the alphabet, runs above and below its middle, and lag-one correlation.
+    The smallest of three p-values, times three: chi-squared over eight parts of
+    the alphabet, runs above and below its middle, and lag-one correlation.
     """
     alphabet = reduce(lambda rest, e: F.when(token.rlike(e[1]), F.lit(e[0])).otherwise(rest),
                       reversed(ENCODINGS.items()), F.lit(None).cast("string"))
@@ -79,10 +88,11 @@ def randomness_p_value(token: Column) -> Column:
     def battery(values: Column, letters: Column) -> Column:
         n = F.size(values).cast("double")
         total = lambda array: F.aggregate(array, F.lit(0.0), lambda a, x: a + x)
+        share = lambda c: (F.ceil((c + 1) * letters / _CELLS) - F.ceil(c * letters / _CELLS)) / letters  # of the letters, in part c
         cells = F.transform(F.sequence(F.lit(0), F.lit(_CELLS - 1)), lambda c: F.pow(
-            F.size(F.filter(values, lambda v: F.floor(v * _CELLS / letters) == c)), F.lit(2.0)))
+            F.size(F.filter(values, lambda v: F.floor(v * _CELLS / letters) == c)), F.lit(2.0)) / share(c))
         freedom = _CELLS - 1
-        chi = total(cells) * _CELLS / n - n
+        chi = total(cells) / n - n
         # Wilson and Hilferty: the cube root of chi-squared over its degrees of freedom is nearly normal.
         uniform = (F.cbrt(chi / freedom) - (1 - 2 / (9 * freedom))) / (2 / (9 * freedom)) ** 0.5
 
@@ -94,14 +104,14 @@ def randomness_p_value(token: Column) -> Column:
         spread = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
         alternation = F.abs(runs - both / n - 1) / spread
 
-        mean = total(values) / n
-        variance = total(F.transform(values, lambda v: (v - mean) * (v - mean)))
-        together = total(F.transform(neighbours, lambda p: (p["a"] - mean) * (p["b"] - mean)))
-        serial = F.abs(together / F.greatest(variance, F.lit(1e-9)) + 1 / n) * F.sqrt(n)
+        serial = _once(total(values) / n, lambda mean: F.abs(
+            total(F.transform(neighbours, lambda p: (p["a"] - mean) * (p["b"] - mean)))
+            / F.greatest(total(F.transform(values, lambda v: (v - mean) * (v - mean))), F.lit(1e-9)) + 1 / n) * F.sqrt(n))
         return F.least(F.lit(1.0), 3 * F.least(_normal_tail(uniform), 2 * _normal_tail(alternation), 2 * _normal_tail(serial)))
 
-    values = F.transform(chars, lambda c: (F.instr(alphabet, c) - 1).cast("double"))
-    return F.when(alphabet.isNotNull(), F.transform(F.array(values), lambda v: battery(v, F.length(alphabet).cast("double")))[0])
+    values = lambda letters: F.transform(chars, lambda c: (F.instr(letters, c) - 1).cast("double"))
+    return _once(alphabet, lambda letters: F.when(letters.isNotNull(), _once(
+        values(letters), lambda v: battery(v, F.length(letters).cast("double")))))
 
 
 def _rejection_levels(tokens: DataFrame, rate: float) -> dict[int, float]:
