@@ -155,6 +155,19 @@ def test_batch_peaks_do_not_carry_over(spark, scratch):
     assert views.count() == len(PAGE_ROWS)
 
 
+def test_rows_of_a_batch_stay_in_their_splits(spark, scratch, monkeypatch):
+    plans, write = [], pageviews.write_batch
+
+    def noted(df, *target):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *target)
+
+    monkeypatch.setattr(pageviews, "write_batch", noted)
+    land_files(spark, [page_views_df(spark)], f"{scratch}/landing", scratch)
+    assert pageviews.batch_peaks(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", batch_partitions=1).count()
+    assert plans and not any("Repartition 1" in p for p in plans)
+
+
 def test_running_and_sliding_peaks(spark, scratch):
     rows = [r for r in PAGE_ROWS if r[4] == 100] + [r for r in PAGE_ROWS if r[4] != 100]
     a = spark.createDataFrame(rows[:2], PAGE_VIEWS_SCHEMA)
