@@ -74,6 +74,14 @@ def test_groups_equal_all_pairs(spark):
     assert len({group[slow_fingerprint(r.text)] for r in kept}) == len(kept)
 
 
+def test_groups_that_share_an_id_or_have_none_each_keep_a_document(spark):
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.random()) for _ in range(60)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (8, texts[2]), (1, texts[3]), (9, texts[3]), (9, texts[4])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (9, texts[4])], key=str)
+
+
 @pytest.mark.parametrize("limit", [2, 4096])
 def test_crowded_buckets_lose_no_link(spark, limit):
     rng = random.Random(4)

@@ -203,6 +203,19 @@ def fingerprint_links(fps: DataFrame, bits: int = 3, bucket_limit: int = 4096) -
     return links.union(_bucket_links(finer, bits))
 
 
+def _grouped(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``fp`` of each row with its group: ``component``, which no other group has, and ``component_id``."""
+    if not 0 <= bits <= _OPEN_BLOCKS:
+        raise ValueError(f"bits must lie between 0 and {_OPEN_BLOCKS}")
+    rows = checkpointed(fingerprints(docs, shingle))
+    nodes = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(fingerprint_links(nodes.select("fp"), bits))
+    labelled = nodes.join(groups, nodes.fp == groups.node, "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return rows.join(labelled.join(first, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """The group of near duplicates each document belongs to.
 
@@ -212,17 +225,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 3) -> D
     words (null, empty) have fingerprint zero and link like any other.  Null ids
     never name a group: ``component_id`` is null only where a group has no other.
     """
-    if not 0 <= bits <= _OPEN_BLOCKS:
-        raise ValueError(f"bits must lie between 0 and {_OPEN_BLOCKS}")
-    rows = checkpointed(fingerprints(docs, shingle))
-    nodes = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(fingerprint_links(nodes.select("fp"), bits))
-    labelled = nodes.join(groups, nodes.fp == groups.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_fp = labelled.join(first, "component").select("fp", "component_id")
-    return rows.join(by_fp, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-                                         "component_id", "text_key")
+    return _grouped(docs, shingle, bits).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                                                "component_id", "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
@@ -230,8 +234,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> Da
 
     The smallest id stays; of rows that share it, any one.
     """
-    kept = (near_duplicate_groups(docs, shingle, bits).where("doc_id <=> component_id")
-            .groupBy(F.col("component_id").alias("_keep_id")).agg(F.min("text_key").alias("_keep_key")))
+    kept = (_grouped(docs, shingle, bits).where("doc_id <=> component_id")
+            .groupBy("component", F.col("component_id").alias("_keep_id")).agg(F.min("text_key").alias("_keep_key")))
     one = Window.partitionBy("_id", "_key").orderBy(F.lit(0))
     return (docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
             .join(kept, F.col("_id").eqNullSafe(F.col("_keep_id")) & (F.col("_key") == F.col("_keep_key")), "left_semi")
