@@ -156,18 +156,46 @@ def test_batch_peaks_do_not_carry_over(spark, scratch):
 
 
 def test_rows_of_a_batch_stay_in_their_splits(spark, scratch, monkeypatch):
-    plans, write = [], pageviews.write_batch
+    plans, top = [], pageviews.top_k
 
-    def noted(df, *target):
+    def noted(df, *options):
         plans.append(df._jdf.queryExecution().optimizedPlan().toString())
-        write(df, *target)
+        return top(df, *options)
 
-    monkeypatch.setattr(pageviews, "write_batch", noted)
+    monkeypatch.setattr(pageviews, "top_k", noted)
     land_files(spark, [page_views_df(spark)], f"{scratch}/landing", scratch)
     assert pageviews.batch_peaks(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", batch_partitions=1).count()
     assert plans and not any("Repartition 1" in p for p in plans)
 
 
+def peaks_by_hand(files, first, last, k=10):
+    """The top pages over files ``first`` to ``last``, counted in plain Python."""
+    best = {}
+    for rows in files[max(first, 0):last + 1]:
+        for _, project, page, lang, views in rows:
+            if views and views > 0:
+                best[project, lang, page] = max(views, best.get((project, lang, page), 0))
+    return [(last, *key, views) for key, views in sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:k]]
+
+
+def test_peaks_survive_a_restart(spark, scratch):
+    """Peaks come from the checkpointed state, also for pages that never were in the top ten before."""
+    odd = ["Line\u2028break", 'Quote"d', "Back\\slash", "\U0001f6b2", "", "Tab\there"]
+    rows = [[("f", "pedia", f"{name}{n % 3}", "en", (7 * i + 13 * n) % 50 - 2) for i, name in enumerate(odd)]
+            + [("f", "pedia", f"Page {n} {i}", "de", 60 - i) for i in range(12) if n == 1] for n in range(4)]
+    rows[2] = []
+    frames = [spark.createDataFrame(r, PAGE_VIEWS_SCHEMA) for r in rows]
+    run = (spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
+    land_files(spark, frames[:2], f"{scratch}/landing", scratch)
+    pageviews.running_peaks(*run, batch_partitions=1)
+    land_files(spark, frames[2:], f"{scratch}/landing", scratch, start=2)
+    got = sorted(map(tuple, pageviews.running_peaks(*run, batch_partitions=1).collect()))
+    assert got == sorted(r for n in range(4) for r in peaks_by_hand(rows, 0, n))
+    assert glob.glob(f"{scratch}/cp/state/0/*")
+    sliding = pageviews.sliding_peaks(spark, f"{scratch}/landing", f"{scratch}/files", f"{scratch}/cp2", batch_partitions=1)
+    assert sorted(map(tuple, sliding.collect())) == sorted(r for n in range(4) for r in peaks_by_hand(rows, n - 1, n))
+
+
 def test_running_and_sliding_peaks(spark, scratch):
     rows = [r for r in PAGE_ROWS if r[4] == 100] + [r for r in PAGE_ROWS if r[4] != 100]
     a = spark.createDataFrame(rows[:2], PAGE_VIEWS_SCHEMA)

@@ -1,10 +1,11 @@
 """Ingest raw line files as they land, one file per micro-batch.
 
-Each batch parses its lines once and writes them in one job under its batch id,
-in separate folders for typed rows and quarantined lines.  A batch that is
-replayed after a crash rewrites its own folder, and a restart resumes at the
-first batch not committed in the checkpoint, so every line ends up exactly once
-in one of the two tables.
+Each batch parses its lines once and writes them in one job, in separate folders for
+typed rows and quarantined lines.  A restart resumes at the first batch not committed
+in the checkpoint.  Line tables go through Spark's file sink, whose log lists the files
+of each batch once, also after a replay; raw text files, whose lines are numbered batch
+by batch, go to a folder per batch, which a replay rewrites.  So every line ends up
+exactly once in one of the two tables.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from usagelens.plans.ingest import (PAGEVIEW_QUARANTINE_SCHEMA, READING_QUARANTI
 from usagelens.sources.lines import sort_pageview_lines, sort_reading_lines
 from usagelens.sources.tables import LINES_SCHEMA
 from usagelens.sources.textfiles import line_file_stream, number_lines
-from usagelens.streaming.runner import landing_stream, read_all_batches, run_available, stream_session, write_batch
+from usagelens.streaming.runner import (await_end, landing_stream, read_all_batches, run_available, stream_session,
+                                        write_batch)
 
 
 def _ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, sort: Callable[[DataFrame], DataFrame],
             text: bool = False) -> None:
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
-        write_batch(sort(number_lines(lines) if text else lines), out, batch_id, partition_by="malformed")
-
-    stream = line_file_stream(spark, landing) if text else landing_stream(spark, landing, LINES_SCHEMA)
-    run_available(stream, on_batch, checkpoint)
+    if text:
+        run_available(line_file_stream(spark, landing), lambda lines, batch_id: write_batch(
+            sort(number_lines(lines)), out, batch_id, partition_by="malformed"), checkpoint)
+    else:
+        await_end(sort(landing_stream(spark, landing, LINES_SCHEMA)).writeStream.format("parquet")
+                  .partitionBy("malformed").option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start(out))
 
 
 def stream_reading_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,

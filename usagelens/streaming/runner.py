@@ -14,15 +14,18 @@ transactional sink).
 
 from __future__ import annotations
 
+import json
 import time
 import warnings
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from usagelens.session import checkpoint_root
+
 
 def stream_session(spark: SparkSession, batch_partitions: int | None = None) -> SparkSession:
     """The session a stream and its batch handler run in.
@@ -40,9 +43,15 @@ def stream_session(spark: SparkSession, batch_partitions: int | None = None) ->
     own.conf.set("spark.sql.shuffle.partitions", str(batch_partitions))
     if batch_partitions == 1:  # so few rows that generating code for each batch costs more than it saves
         own.conf.set("spark.sql.codegen.wholeStage", "false")
+    if checkpoint_root(spark).startswith("file:"):
+        # On a local disk the default manager starts system processes for every log file it writes.
+        own.conf.set("spark.sql.streaming.checkpointFileManagerClass", _LOCAL_LOGS)
     return own
 
 
+_LOCAL_LOGS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
 #: The file source skips, without a word, files this much older than the newest it has
 #: seen; its own default is a week, which a late upload can exceed.  The price of never
 #: skipping is that the names of all files seen stay in memory, about 100 bytes each.
@@ -142,6 +151,26 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | Non
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(batch_path(root, batch_id))
 
 
+def write_rows(spark: SparkSession, rows: list[Row], root: str, batch_id: int) -> None:
+    """Write the few result rows of a batch, such as a top ten, to its own folder, replacing a previous attempt.
+
+    The rows are in the driver already, so one small JSON file is written without a
+    Spark job.  It goes through Spark's file systems and may lie in any store.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{batch_path(root, batch_id)}/rows.json")
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray("".join(json.dumps(row.asDict()) + "\n" for row in rows).encode()))
+    finally:
+        out.close()
+
+
+def read_rows(spark: SparkSession, root: str, schema: StructType, batch_ids: Iterable[int] | None = None) -> DataFrame:
+    """Rows written by ``write_rows``, of the listed batches or of all, with ``batch_id``."""
+    paths = [root] if batch_ids is None else [batch_path(root, b) for b in batch_ids]
+    return spark.read.schema(with_batch_id(schema)).option("basePath", root).json(paths)
+
+
 def with_batch_id(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
 
