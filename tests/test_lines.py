@@ -142,3 +142,12 @@ def test_keyed_lines_parse_and_reject(spark):
     assert got == Counter([("wikibooks", "es", "Jean-Paul", 7), ("pedia", "zh-yue", "Paris,_Texas", 12)])
     with pytest.raises(Exception, match="MalformedLine"):
         parse_keyed_lines(df).collect()
+
+
+def test_keyed_lines_keep_any_character_of_a_page(spark):
+    # made-up page names that hold line separators, tabs and what looks like the end of a line
+    pages = ["a\u0085b", "a\u2028b", "a\u2029", "a\rb", "a\nb,7)", "a\tb", "(x,1)", ""]
+    df = spark.createDataFrame([(f"pedia_en\t({page},5)",) for page in pages], "value string")
+    assert sorted(r.page for r in parse_keyed_lines(df).collect()) == sorted(pages)
+    broken = spark.createDataFrame([("pedia_en\t(a,5)\n",)], "value string")
+    assert parse_keyed_lines(broken, on_malformed="drop").count() == 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from usagelens.functions.columns import keyed_line, pageview_file_hour, percent_of, report_line, sketch_key
+from usagelens.operators.heavyhitters import heavy_hitters
 from usagelens.operators.topk import top_k_per_group
 from usagelens.session import work_dir
 from usagelens.sources import sinks, tables
@@ -249,21 +250,16 @@ def approx_views_quantiles_per_project_lang(views: DataFrame, accuracy: int = 10
                                          for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def approx_heavy_hitter_pages(views: DataFrame, share: float = 0.001) -> DataFrame:
-    """Pages holding at least ``share`` of all positive views, with their totals.
+def approx_heavy_hitter_pages(views: DataFrame, share: float = 0.001, tolerance: float = 0.0001) -> DataFrame:
+    """Pages holding at least ``share`` of all positive views, with their estimated totals, in one scan.
 
-    Totals come from a partial-then-final hash aggregation (spilling, so each
-    task's memory stays bounded); the grand total is a one-row aggregate
-    joined by broadcast.  The totals are exact, which meets any error bound.
+    Totals are short by ``tolerance`` of all views at most; a page that holds less than
+    ``share - tolerance`` is never listed.
     """
-    pos = positive(views)
-    per_page = pos.groupBy(*PAGE).agg(F.sum("views").cast("long").alias("views_estimate"))
-    grand = pos.agg(F.sum("views").cast("double").alias("_n"))
-    return (per_page.crossJoin(F.broadcast(grand))
-            .where(F.col("views_estimate") >= F.col("_n") * share)
-            .select(*PAGE, "views_estimate"))
+    return heavy_hitters(views, PAGE, "views", share, tolerance).withColumnRenamed("views", "views_estimate")
 
 
+# Exact totals: what the estimates are where every task's summary holds all its pages.
 APPROX_HEAVY_HITTER_PAGES_SQL = """
 with p as (select project, lang, page, sum(views)::bigint as views_estimate from page_views where views > 0 group by 1, 2, 3)
 select * from p where views_estimate >= (select sum(views) from page_views where views > 0) * 0.001

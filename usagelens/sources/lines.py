@@ -28,8 +28,9 @@ PAGEVIEW_FIELDS = ["project", "page", "lang", "views"]
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Exactly dd-MM-yyyy HH:mm:ss with ASCII digits.
 _READING_TS = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-# Keyed export line: key, TAB, (page,views) where views follows the last comma.
-_KEYED_LINE = r"^([^\t]*)\t\((.*),([+-]?[0-9]+)\)$"
+# Keyed export line: key, TAB, (page,views) where views follows the last comma.  A page
+# name may hold any character, line separators such as U+0085 and U+2028 included.
+_KEYED_LINE = r"(?s)^([^\t]*)\t\((.*),([+-]?[0-9]+)\)\z"
 
 
 def _check_mode(on_malformed: str) -> None:
