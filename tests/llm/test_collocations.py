@@ -71,10 +71,11 @@ def test_tables_burst_and_subtrees_go_whole():
     trie.add(phrases, [2] * len(phrases))
     expected.update({p: 2 * n for p, n in Counter(phrases).items()})
     assert trie.size == len(expected)
-    runs = list(trie.spill(keep=trie.size // 2))
-    assert all(len({p[:4] for p, _ in run}) == 1 for run in runs) and 0 < trie.size <= len(expected) // 2
-    runs += trie.spill(keep=0)
-    assert Counter(dict(entry for run in runs for entry in run)) == expected and trie.size == 0
+    gone = list(trie.spill(keep=trie.size // 2))
+    assert 0 < trie.size <= len(expected) // 2 and trie.size + len(gone) == len(expected)
+    rest = list(trie.spill(keep=0))
+    assert Counter(dict(gone + rest)) == expected and trie.size == 0
+    assert not {p[:4] for p, _ in gone} & {p[:4] for p, _ in rest}
 
 
 def test_scores_beyond_64_bits(spark, monkeypatch):

@@ -15,10 +15,12 @@ which only cost time, and never holds back a frequent one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -26,6 +28,8 @@ from xxhash import xxh64_intdigest
 from usagelens.llm.text import checkpointed, documents, mix, ship_functions, text_chunks
 
 LONGEST = 5
+#: Phrases sorted together when subtrees leave a task.
+_RUN_ROWS = 100_000
 #: Lower-cases A-Z and turns every character that ends a piece into a full stop.
 _PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else b | 32 if 65 <= b <= 90 else b for b in range(256))
 _STOP = b"."
@@ -70,15 +74,22 @@ class HatTrie:
                 for rest, n in table.items():
                     split.setdefault(rest[:4], {})[rest[4:]] = n
 
-    def spill(self, keep: int) -> Iterator[list[tuple[bytes, int]]]:
+    def spill(self, keep: int) -> Iterator[tuple[bytes, int]]:
         """Give up whole subtrees of first words, the largest first, until at most ``keep`` phrases are left."""
-        if self.size > keep:
+        subtrees = []
+        if 0 < keep < self.size:
             sizes = {word: sum(1 for _ in _entries(tree, b"")) for word, tree in self.root.items()}
+            left = self.size
             for word in sorted(sizes, key=sizes.get, reverse=True):
-                yield list(_entries(self.root.pop(word), word))
-                self.size -= sizes[word]
-                if self.size <= keep:
-                    return
+                subtrees.append(word)
+                left -= sizes[word]
+                if left <= keep:
+                    break
+            self.size = left
+        elif keep == 0:
+            subtrees, self.size = list(self.root), 0
+        for word in subtrees:
+            yield from _entries(self.root.pop(word), word)
 
 
 def _hashes(words: list[bytes], lang: str) -> np.ndarray:
@@ -131,39 +142,61 @@ def _chunk_phrases(texts: list[bytes], lang: str, sizes: range, filters: list[np
     return words, found
 
 
+def _counts(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), pa.array(n, pa.int64())],
+                                      names=["lang", "phrase", "n"])
+
+
+def _sorted_run(lang: str, words: pa.Array, entries: list[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
+    """Phrases with their counts as text, in order, for each length."""
+    widths = np.fromiter((len(phrase) for phrase, _ in entries), dtype=np.int64, count=len(entries))
+    for width in np.unique(widths):
+        rows = [entries[i] for i in np.flatnonzero(widths == width)]
+        ids = np.frombuffer(b"".join([phrase for phrase, _ in rows]), dtype=np.int32).reshape(len(rows), -1)
+        texts = pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in ids.T), b" ")
+        order = pc.sort_indices(texts)
+        yield _counts(lang, texts.take(order), np.array([n for _, n in rows])[order.to_numpy()])
+
+
+def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    for batch in batches:
+        for rows, data, offsets in text_chunks(batch):
+            langs = rows.column(0).to_numpy(zero_copy_only=False)
+            for lang in pd.unique(langs):
+                yield lang, [data[offsets[i]:offsets[i + 1]].tobytes() for i in np.flatnonzero(langs == lang)]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, texts in _texts_by_language(batches):
+        words, [(ids, counts)] = _chunk_phrases(texts, lang, range(1, 2), [])
+        yield _counts(lang, pa.array(words[ids[:, 0]], pa.binary()), counts)
+
+
 def _count_phrases(sizes: range, shared, limit: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, tuple[HatTrie, dict[bytes, int]]] = {}
 
         def runs(keep: int) -> Iterator[pa.RecordBatch]:
             for lang, (trie, numbers) in tries.items():
-                words = list(numbers)
-                for run in trie.spill(keep):
-                    texts = [b" ".join([words[i] for i in np.frombuffer(phrase, dtype=np.int32)]) for phrase, _ in run]
-                    rows = sorted(zip(texts, (n for _, n in run)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(rows)), pa.array([t for t, _ in rows], pa.binary()).cast(pa.string()),
-                         pa.array([n for _, n in rows], pa.int64())], names=["lang", "phrase", "n"])
-
-        for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
-                langs = rows.column(0).to_numpy(zero_copy_only=False)
-                for lang in pd.unique(langs):
-                    texts = [data[offsets[i]:offsets[i + 1]].tobytes() for i in np.flatnonzero(langs == lang)]
-                    words, found = _chunk_phrases(texts, lang, sizes, shared.value)
-                    trie, numbers = tries.setdefault(lang, (HatTrie(), {}))
-                    for ids, counts in found:
-                        used = np.unique(ids)
-                        number = np.zeros(len(words), dtype=np.int32)
-                        number[used] = [numbers.setdefault(words[i], len(numbers)) for i in used]
-                        keys = number[ids].tobytes()
-                        width = 4 * ids.shape[1]
-                        trie.add([keys[i:i + width] for i in range(0, len(keys), width)], counts.tolist())
-                if sum(len(numbers) for _, numbers in tries.values()) > limit:  # too many words: begin anew
-                    yield from runs(0)
-                    tries.clear()
-                elif sum(trie.size for trie, _ in tries.values()) > limit:
-                    yield from runs(limit // 2 // len(tries))
+                entries, words = trie.spill(keep), pa.array(list(numbers), pa.binary())
+                while run := list(islice(entries, _RUN_ROWS)):
+                    yield from _sorted_run(lang, words, run)
+
+        for lang, texts in _texts_by_language(batches):
+            words, found = _chunk_phrases(texts, lang, sizes, shared.value)
+            trie, numbers = tries.setdefault(lang, (HatTrie(), {}))
+            for ids, counts in found:
+                used = np.unique(ids)
+                number = np.zeros(len(words), dtype=np.int32)
+                number[used] = [numbers.setdefault(word, len(numbers)) for word in words[used]]
+                keys = number[ids].tobytes()
+                width = 4 * ids.shape[1]
+                trie.add([keys[i:i + width] for i in range(0, len(keys), width)], counts.tolist())
+            if sum(len(numbers) for _, numbers in tries.values()) > limit:  # too many words: begin anew
+                yield from runs(0)
+                tries.clear()
+            elif sum(trie.size for trie, _ in tries.values()) > limit:
+                yield from runs(limit // 2 // len(tries))
         yield from runs(0)
     return count
 
@@ -171,12 +204,12 @@ def _count_phrases(sizes: range, shared, limit: int):
 def count_phrases(docs: DataFrame, sizes: range, filters: list[np.ndarray], limit: int = 1_000_000) -> DataFrame:
     """How often each phrase of ``sizes`` words occurs per language, but for some that the filters show to be rare.
 
-    A task holds about ``limit`` phrases at a time.
+    A task holds about ``limit`` phrases at a time.  Single words need no trie.
     """
     ship_functions()
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     runs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        _count_phrases(sizes, shared, limit), _COUNTS)
+        _count_words if sizes == range(1, 2) else _count_phrases(sizes, shared, limit), _COUNTS)
     return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
