@@ -64,6 +64,16 @@ def test_small_limits_change_nothing(spark, rows, monkeypatch):
     assert sorted(C.count_phrases(docs, range(1, 6), [], limit=60).collect()) == sorted(whole)
 
 
+def test_filters_hold_back_rare_pairs_only(spark, rows):
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    counted = {(r.lang, r.phrase): r.n for r in C.count_phrases(docs, range(1, 3), []).collect()}
+    words = C.word_filter(spark.createDataFrame([(*k, n) for k, n in counted.items() if " " not in k[1] and n >= 20], C._COUNTS))
+    passed = C.count_phrases(docs, range(2, 3), [words, C.pair_filter(docs, words, 20)]).collect()
+    frequent = {k for k, n in counted.items() if " " in k[1] and n >= 20}
+    assert frequent <= {(r.lang, r.phrase) for r in passed} and len(passed) < 1.1 * len(frequent) + 2
+    assert all(counted[r.lang, r.phrase] == r.n for r in passed)
+
+
 def test_tables_burst_and_subtrees_go_whole():
     rng = random.Random(1)
     phrases = [bytes(b for _ in range(rng.randint(1, 4)) for b in (rng.randint(0, 5), 0, 0, 0)) for _ in range(5000)]
@@ -80,7 +90,7 @@ def test_tables_burst_and_subtrees_go_whole():
 
 def test_scores_beyond_64_bits(spark, monkeypatch):
     big = 3_000_000_000_000
-    table = {1: [("en", "new", big), ("en", "york", big), ("en", "rest", 2 * big)], 2: [("en", "new york", big)], 3: []}
+    table = {1: [("en", "new", big), ("en", "york", big), ("en", "rest", 2 * big)], 2: [("en", "new york", big)]}
     monkeypatch.setattr(C, "count_phrases", lambda docs, sizes, filters: docs.sparkSession.createDataFrame(table[sizes.start], C._COUNTS))
     got = C.collocations(spark.createDataFrame([], "lang string, text string")).collect()
     assert [tuple(r) for r in got] == [("en", 1, "new york", big, big, big, 4 * big, 4000)]

@@ -6,10 +6,11 @@ its limit of phrases gives up whole subtrees, the largest first, as sorted runs;
 adds up the runs of all tasks phrase by phrase, so no first word, however common, is
 one task's work.
 
-A phrase occurs at most as often as any part of it.  So words are counted first, then
-pairs of frequent words, then longer phrases made of frequent pairs.  What is frequent
-reaches the tasks as a bit filter of fixed size: it lets some rare phrases through,
-which only cost time, and never holds back a frequent one.
+A phrase occurs at most as often as any part of it.  So only phrases made of frequent
+pairs of frequent words are counted.  Pairs are first added up by the upper half of
+their hash, five to eight bytes each.  What is frequent reaches the tasks as a bit filter
+of fixed size: it lets some rare phrases through, which only cost time, and never holds
+back a frequent one.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from usagelens.llm.text import checkpointed, documents, mix, ship_functions, tex
 LONGEST = 5
 #: Phrases sorted together when subtrees leave a task.
 _RUN_ROWS = 100_000
+#: Pairs are added up in 2**32 counters, this many (a power of two) at a time.
+_COUNTER_BITS = 21
 #: Lower-cases A-Z and turns every character that ends a piece into a full stop.
 _PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else b | 32 if 65 <= b <= 90 else b for b in range(256))
 _STOP = b"."
@@ -102,12 +105,12 @@ def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes % np.uint64(len(table) * 64)
+    slots = (hashes >> np.uint64(32)) % np.uint64(len(table) * 64)
     return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _chunk_phrases(texts: list[bytes], lang: str, sizes: range, filters: list[np.ndarray]):
-    """The words of some texts, and for each size the distinct phrases, as rows of word numbers, with their counts."""
+    """The words of some texts, their hashes, and for each size the distinct phrases, as rows of word numbers, with counts."""
     tokens = b" . ".join(texts).translate(_PIECES).replace(_STOP, b" . ").split()
     column = np.empty(len(tokens) + 1, dtype=object)
     column[:] = [_STOP, *tokens]  # the stop is word 0
@@ -130,16 +133,16 @@ def _chunk_phrases(texts: list[bytes], lang: str, sizes: range, filters: list[np
             places, codes_here, distinct = np.flatnonzero(begins), ids[begins], words
         first = np.zeros(len(distinct), dtype=np.int64)
         first[codes_here[::-1]] = places[::-1]
-        if size in sizes:
-            counts = np.bincount(codes_here, minlength=len(distinct))
-            seen = counts > 0
-            found.append((ids[first[seen][:, None] + np.arange(size)], counts[seen]))
+        counts = np.bincount(codes_here, minlength=len(distinct))
+        seen = counts > 0
         if size == 2 and len(filters) > 1:
-            known = _in_filter(filters[1], _pair_hashes(hashes[ids[first]], hashes[ids[first + 1]]))
+            seen = _in_filter(filters[1], _pair_hashes(hashes[ids[first]], hashes[ids[first + 1]]))
             pairs_ok = np.zeros(len(codes), dtype=bool)
-            pairs_ok[places] = known[codes_here]
+            pairs_ok[places] = seen[codes_here]
             begins = pairs_ok
-    return words, found
+        if size in sizes:
+            found.append((ids[first[seen][:, None] + np.arange(size)], counts[seen]))
+    return words, hashes, found
 
 
 def _counts(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
@@ -168,7 +171,7 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, texts in _texts_by_language(batches):
-        words, [(ids, counts)] = _chunk_phrases(texts, lang, range(1, 2), [])
+        words, _, [(ids, counts)] = _chunk_phrases(texts, lang, range(1, 2), [])
         yield _counts(lang, pa.array(words[ids[:, 0]], pa.binary()), counts)
 
 
@@ -183,7 +186,7 @@ def _count_phrases(sizes: range, shared, limit: int):
                     yield from _sorted_run(lang, words, run)
 
         for lang, texts in _texts_by_language(batches):
-            words, found = _chunk_phrases(texts, lang, sizes, shared.value)
+            words, _, found = _chunk_phrases(texts, lang, sizes, shared.value)
             trie, numbers = tries.setdefault(lang, (HatTrie(), {}))
             for ids, counts in found:
                 used = np.unique(ids)
@@ -213,31 +216,87 @@ def count_phrases(docs: DataFrame, sizes: range, filters: list[np.ndarray], limi
     return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _fill(filter_words: int):
+def _bits(slots: np.ndarray, filter_words: int) -> pa.RecordBatch:
+    slots = slots % np.uint64(filter_words * 64)
+    return pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).view(np.int64)),
+                                       pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))], names=["at", "mask"])
+
+
+def _as_filter(bits: DataFrame, filter_words: int) -> np.ndarray:
+    found = bits.groupBy("at").agg(F.bit_or("mask").alias("mask")).toArrow()  # a row per word of the filter at most
+    table = np.zeros(filter_words, dtype=np.uint64)
+    table[found["at"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
+    return table
+
+
+def word_filter(words: DataFrame, filter_words: int = 1 << 20) -> np.ndarray:
+    """A bit filter of ``filter_words`` 64-bit words that lets all of ``words`` (``lang``, ``phrase``) through."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).to_numpy(zero_copy_only=False)
-            phrases = batch.column(1).cast(pa.binary()).to_pylist()
             for lang in pd.unique(langs):
-                split = [phrases[i].split(b" ") for i in np.flatnonzero(langs == lang)]
-                hashes = _hashes([words[0] for words in split], lang)
-                if len(split[0]) == 2:
-                    hashes = _pair_hashes(hashes, _hashes([words[1] for words in split], lang))
-                slots = hashes % np.uint64(filter_words * 64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((slots >> np.uint64(6)).view(np.int64)),
-                     pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))], names=["slot", "mask"])
-    return fill
-
-
-def phrase_filter(phrases: DataFrame, filter_words: int = 1 << 20) -> np.ndarray:
-    """A bit filter of ``filter_words`` 64-bit words that lets all of ``phrases`` through (all words or all pairs)."""
+                found = batch.column(1).filter(pa.array(langs == lang)).cast(pa.binary()).to_pylist()
+                yield _bits(_hashes(found, lang) >> np.uint64(32), filter_words)
+
     ship_functions()
-    slots = (phrases.select("lang", "phrase").mapInArrow(_fill(filter_words), "slot long, mask long")
-             .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())  # a row per word of the filter at most
-    table = np.zeros(filter_words, dtype=np.uint64)
-    table[slots["slot"].to_numpy()] = slots["mask"].to_numpy().view(np.uint64)
-    return table
+    return _as_filter(words.select("lang", "phrase").mapInArrow(fill, "at long, mask long"), filter_words)
+
+
+def _pair_counters(shared):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = np.arange(1 << 32 - _COUNTER_BITS, dtype=np.uint64)
+        for lang, texts in _texts_by_language(batches):
+            _, hashes, [(ids, counts)] = _chunk_phrases(texts, lang, range(2, 3), shared.value)
+            counters = _pair_hashes(hashes[ids[:, 0]], hashes[ids[:, 1]]) >> np.uint64(32)
+            order = np.argsort(counters)
+            counters, counts = counters[order], counts[order].astype(np.uint32)
+            bounds = np.append(np.searchsorted(counters, parts << np.uint64(_COUNTER_BITS)), len(counters))
+            low = (counters & np.uint64((1 << _COUNTER_BITS) - 1)).astype(np.uint32)
+            used = np.flatnonzero(np.diff(bounds))
+            cut = lambda values: pa.array([values[bounds[i]:bounds[i + 1]].tobytes() for i in used], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), cut(low), cut(counts)], names=["part", "counters", "counts"])
+    return count
+
+
+def _frequent_counters(least: int, filter_words: int):
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, at = np.zeros(1 << _COUNTER_BITS, dtype=np.int64), None
+        seen, held = [], 0  # the counters in use
+
+        def frequent() -> Iterator[pa.RecordBatch]:
+            for counters in seen:
+                found = counters[totals[counters] >= least].astype(np.uint64)
+                totals[counters] = 0  # each counter is reported once
+                yield _bits(np.unique(found) | np.uint64(at << _COUNTER_BITS), filter_words)
+            seen.clear()
+
+        for batch in batches:
+            for part, counters, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if part != at:
+                    yield from frequent()
+                    at, held = part, 0
+                counters = np.frombuffer(counters, dtype=np.uint32)
+                np.add.at(totals, counters, np.frombuffer(counts, dtype=np.uint32))
+                seen.append(counters)
+                held += len(counters)
+                if held > len(totals):  # no more than there are counters
+                    seen[:] = [np.flatnonzero(totals)]
+                    held = len(seen[0])
+        yield from frequent()
+    return add_up
+
+
+def pair_filter(docs: DataFrame, words: np.ndarray, least: int, filter_words: int = 1 << 20) -> np.ndarray:
+    """A bit filter that lets every pair of neighbouring words through that occurs ``least`` times in a language.
+
+    ``words`` is the filter of words as frequent as that.
+    """
+    ship_functions()
+    shared = docs.sparkSession.sparkContext.broadcast([words])
+    counted = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
+        _pair_counters(shared), "part int, counters binary, counts binary")
+    return _as_filter(counted.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _frequent_counters(least, filter_words), "at long, mask long"), filter_words)
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -253,12 +312,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     """
     words = checkpointed(count_phrases(docs, range(1, 2), []))
     frequent = words.where(F.col("n") >= least)
-    filters = [phrase_filter(frequent)]
-    pairs = checkpointed(count_phrases(docs, range(2, 3), filters).where(F.col("n") >= least))
-    filters.append(phrase_filter(pairs))
-    longer = checkpointed(count_phrases(docs, range(3, LONGEST + 1), filters).where(F.col("n") >= least))
+    known = word_filter(frequent)
+    filters = [known, pair_filter(docs, known, least)]
+    counted = checkpointed(count_phrases(docs, range(2, LONGEST + 1), filters).where(F.col("n") >= least))
 
-    phrases = pairs.union(longer).withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
+    phrases = counted.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
     inner = phrases.where("size > 2").select("lang", F.explode(F.array(
         F.array_join(F.expr("slice(words, 1, size - 1)"), " "), F.array_join(F.expr("slice(words, 2, size - 1)"), " "))).alias("phrase"), "n")
     covered = inner.groupBy("lang", "phrase").agg(F.max("n").alias("n"))
@@ -267,7 +325,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     cuts = free.select("lang", "phrase", F.col("n").alias("a"), "words", "size", F.explode(F.expr("sequence(1, size - 1)")).alias("k")).select(
         "lang", "phrase", "a", "k", F.array_join(F.expr("slice(words, 1, k)"), " ").alias("left"),
         F.array_join(F.expr("slice(words, k + 1, size - k)"), " ").alias("right"))
-    parts = frequent.union(pairs).union(longer)
+    parts = frequent.union(counted)
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     scored = (cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
               .join(parts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
