@@ -64,14 +64,17 @@ def test_small_limits_change_nothing(spark, rows, monkeypatch):
     assert sorted(C.count_phrases(docs, range(1, 6), [], limit=60).collect()) == sorted(whole)
 
 
-def test_filters_hold_back_rare_pairs_only(spark, rows):
+def test_filters_hold_back_rare_phrases_only(spark, rows):
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
-    counted = {(r.lang, r.phrase): r.n for r in C.count_phrases(docs, range(1, 3), []).collect()}
-    words = C.word_filter(spark.createDataFrame([(*k, n) for k, n in counted.items() if " " not in k[1] and n >= 20], C._COUNTS))
-    passed = C.count_phrases(docs, range(2, 3), [words, C.pair_filter(docs, words, 20)]).collect()
-    frequent = {k for k, n in counted.items() if " " in k[1] and n >= 20}
-    assert frequent <= {(r.lang, r.phrase) for r in passed} and len(passed) < 1.1 * len(frequent) + 2
-    assert all(counted[r.lang, r.phrase] == r.n for r in passed)
+    counted = {(r.lang, r.phrase): r.n for r in C.count_phrases(docs, range(1, 6), []).collect()}
+    frequent = [(*k, n) for k, n in counted.items() if n >= 20]
+    filters = [C.word_filter(spark.createDataFrame([r for r in frequent if " " not in r[1]], C._COUNTS))]
+    for size in range(2, 5):
+        filters.append(C.next_filter(docs, filters, 20))
+        passed = {tuple(r) for r in C.count_phrases(docs, range(size, size + 1), filters).collect()}
+        expected = {r for r in frequent if r[1].count(" ") == size - 1}
+        assert expected and expected <= passed and len(passed) < 1.1 * len(expected) + 2
+    assert {r for r in frequent if " " in r[1]} <= {tuple(r) for r in C.count_phrases(docs, range(2, 6), filters).collect()}
 
 
 def test_tables_burst_and_subtrees_go_whole():

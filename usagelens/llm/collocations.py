@@ -7,8 +7,8 @@ adds up the runs of all tasks phrase by phrase, so no first word, however common
 one task's work.
 
 A phrase occurs at most as often as any part of it.  So only phrases made of frequent
-pairs of frequent words are counted.  Pairs are first added up by the upper half of
-their hash, five to eight bytes each.  What is frequent reaches the tasks as a bit filter
+words, pairs and triples are counted.  Pairs and triples are first added up by the upper
+half of their hash, five to eight bytes each.  What is frequent reaches the tasks as a bit filter
 of fixed size: it lets some rare phrases through, which only cost time, and never holds
 back a frequent one.
 """
@@ -31,7 +31,7 @@ from usagelens.llm.text import checkpointed, documents, mix, ship_functions, tex
 LONGEST = 5
 #: Phrases sorted together when subtrees leave a task.
 _RUN_ROWS = 100_000
-#: Pairs are added up in 2**32 counters, this many (a power of two) at a time.
+#: Short phrases are added up in 2**32 counters, this many (a power of two) at a time.
 _COUNTER_BITS = 21
 #: Lower-cases A-Z and turns every character that ends a piece into a full stop.
 _PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else b | 32 if 65 <= b <= 90 else b for b in range(256))
@@ -100,8 +100,11 @@ def _hashes(words: list[bytes], lang: str) -> np.ndarray:
     return np.fromiter((xxh64_intdigest(w, seed) for w in words), dtype=np.uint64, count=len(words))
 
 
-def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(first) + second)
+def _phrase_hashes(words: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    hashes = words[phrases[:, 0]]
+    for column in phrases.T[1:]:
+        hashes = mix(mix(hashes) + words[column])
+    return hashes
 
 
 def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -119,29 +122,31 @@ def _chunk_phrases(texts: list[bytes], lang: str, sizes: range, filters: list[np
     hashes = _hashes(list(words), lang) if filters else None
     if filters:
         usable &= _in_filter(filters[0], hashes)
-    begins, codes, found = usable[ids], ids, []
-    pairs_ok = None
+    codes, places, found = ids, np.flatnonzero(usable[ids]), []
+    passed, width = usable[ids], 1  # where the longest phrases begin that a filter knows, and their length
     for size in range(1, sizes.stop):
-        if size > 1:  # phrases that began before and go on with another word
-            last = ids[size - 1:]
-            begins = begins[:len(last)] & (usable[last] if pairs_ok is None else pairs_ok[size - 2:])
-            places = np.flatnonzero(begins)
-            codes_here, distinct = pd.factorize(codes[places].astype(np.int64) << 32 | last[places])
-            codes = np.zeros(len(last), dtype=np.int64)
-            codes[places] = codes_here
-        else:
-            places, codes_here, distinct = np.flatnonzero(begins), ids[begins], words
+        if size == 1:
+            at_place, distinct = ids[places], words
+        else:  # phrases that go on to where another known one ends
+            places = places[places <= len(ids) - size]
+            places = places[passed[places + size - width]]
+            keys = codes[places].astype(np.int64) << 32 | ids[places + size - 1]
+            at_place, distinct = pd.factorize(keys)
+            codes = np.zeros(len(ids), dtype=np.int64)
+            codes[places] = at_place
         first = np.zeros(len(distinct), dtype=np.int64)
-        first[codes_here[::-1]] = places[::-1]
-        counts = np.bincount(codes_here, minlength=len(distinct))
-        seen = counts > 0
-        if size == 2 and len(filters) > 1:
-            seen = _in_filter(filters[1], _pair_hashes(hashes[ids[first]], hashes[ids[first + 1]]))
-            pairs_ok = np.zeros(len(codes), dtype=bool)
-            pairs_ok[places] = seen[codes_here]
-            begins = pairs_ok
+        first[at_place[::-1]] = places[::-1]
+        counts = np.bincount(at_place, minlength=len(distinct))
+        rows = np.flatnonzero(counts)
+        phrases = ids[first[rows][:, None] + np.arange(size)]
+        if 1 < size <= len(filters):
+            known = _in_filter(filters[size - 1], _phrase_hashes(hashes, phrases))
+            places = places[known[at_place]]
+            passed, width = np.zeros(len(ids), dtype=bool), size
+            passed[places] = True
+            phrases, counts = phrases[known], counts[known]
         if size in sizes:
-            found.append((ids[first[seen][:, None] + np.arange(size)], counts[seen]))
+            found.append((phrases, counts[counts > 0]))
     return words, hashes, found
 
 
@@ -242,12 +247,13 @@ def word_filter(words: DataFrame, filter_words: int = 1 << 20) -> np.ndarray:
     return _as_filter(words.select("lang", "phrase").mapInArrow(fill, "at long, mask long"), filter_words)
 
 
-def _pair_counters(shared):
+def _phrase_counters(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = np.arange(1 << 32 - _COUNTER_BITS, dtype=np.uint64)
         for lang, texts in _texts_by_language(batches):
-            _, hashes, [(ids, counts)] = _chunk_phrases(texts, lang, range(2, 3), shared.value)
-            counters = _pair_hashes(hashes[ids[:, 0]], hashes[ids[:, 1]]) >> np.uint64(32)
+            size = len(shared.value) + 1
+            _, hashes, [(ids, counts)] = _chunk_phrases(texts, lang, range(size, size + 1), shared.value)
+            counters = _phrase_hashes(hashes, ids) >> np.uint64(32)
             order = np.argsort(counters)
             counters, counts = counters[order], counts[order].astype(np.uint32)
             bounds = np.append(np.searchsorted(counters, parts << np.uint64(_COUNTER_BITS)), len(counters))
@@ -264,11 +270,11 @@ def _frequent_counters(least: int, filter_words: int):
         seen, held = [], 0  # the counters in use
 
         def frequent() -> Iterator[pa.RecordBatch]:
-            for counters in seen:
-                found = counters[totals[counters] >= least].astype(np.uint64)
-                totals[counters] = 0  # each counter is reported once
-                yield _bits(np.unique(found) | np.uint64(at << _COUNTER_BITS), filter_words)
-            seen.clear()
+            if seen:
+                used = np.unique(np.concatenate(seen))
+                yield _bits(used[totals[used] >= least].astype(np.uint64) | np.uint64(at << _COUNTER_BITS), filter_words)
+                totals[used] = 0
+                seen.clear()
 
         for batch in batches:
             for part, counters, counts in zip(*(column.to_pylist() for column in batch.columns)):
@@ -286,15 +292,15 @@ def _frequent_counters(least: int, filter_words: int):
     return add_up
 
 
-def pair_filter(docs: DataFrame, words: np.ndarray, least: int, filter_words: int = 1 << 20) -> np.ndarray:
-    """A bit filter that lets every pair of neighbouring words through that occurs ``least`` times in a language.
+def next_filter(docs: DataFrame, filters: list[np.ndarray], least: int, filter_words: int = 1 << 20) -> np.ndarray:
+    """A bit filter that lets every phrase through that occurs ``least`` times in a language.
 
-    ``words`` is the filter of words as frequent as that.
+    ``filters`` are those of all shorter lengths: with one, for words, this one is for pairs.
     """
     ship_functions()
-    shared = docs.sparkSession.sparkContext.broadcast([words])
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
     counted = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        _pair_counters(shared), "part int, counters binary, counts binary")
+        _phrase_counters(shared), "part int, counters binary, counts binary")
     return _as_filter(counted.repartition("part").sortWithinPartitions("part").mapInArrow(
         _frequent_counters(least, filter_words), "at long, mask long"), filter_words)
 
@@ -312,8 +318,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     """
     words = checkpointed(count_phrases(docs, range(1, 2), []))
     frequent = words.where(F.col("n") >= least)
-    known = word_filter(frequent)
-    filters = [known, pair_filter(docs, known, least)]
+    filters = [word_filter(frequent)]
+    for _ in range(2):
+        filters.append(next_filter(docs, filters, least))
     counted = checkpointed(count_phrases(docs, range(2, LONGEST + 1), filters).where(F.col("n") >= least))
 
     phrases = counted.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
