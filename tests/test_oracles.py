@@ -7,10 +7,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from usagelens.plans import arrivals, ingest, pagetotals, pageviews, stations
+from usagelens.plans import arrivals, ingest, pagetotals, pagetrends, pageviews, shortages, stations
 
 TABLES = ["station_readings", "reading_lines", "page_views", "pageview_lines", "file_arrivals"]
-MODULES = [stations, pageviews, ingest, arrivals, pagetotals]
+MODULES = [stations, shortages, pageviews, pagetrends, ingest, arrivals, pagetotals]
 
 
 def _cases():
