@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import time
 from collections import defaultdict
 
 from usagelens.llm.chat import END, MIDDLE, ROLES, START, format_digests, format_turns, read_loss_text, read_turns, to_turns
@@ -16,6 +17,15 @@ def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_a_conversation_of_many_turns(spark):
+    turns = [(1, i, "assistant" if i % 2 else "user", f"é turn {i} <|im_end|>", None, None) for i in range(60_000)]
+    begun = time.monotonic()
+    [row] = format_digests(spark.createDataFrame(turns, ROWS)).collect()
+    assert time.monotonic() - begun < 60
+    assert row.n_turns == len(turns) and row.turns_sha256 == sha("".join(f"{t[2]}\n{t[3]}\n" for t in turns))
+    assert row.loss_sha256 == sha("".join(t[3] for t in turns if t[2] == "assistant"))
+
+
 def test_round_trip(spark):
     rng = random.Random(7)
     text = lambda: None if rng.random() < 0.05 else "".join(rng.choice(NASTY) for _ in range(rng.randint(0, 8)))

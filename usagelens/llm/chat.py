@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from usagelens.llm.arrays import cut_out, let, starts_of
+
 _TURNS = "array<struct<role:string,text:string>>"
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -127,13 +129,18 @@ def to_turns(records: DataFrame, layouts: list[Layout] = LAYOUTS, roles: dict[st
     return read.withColumn("turns", clean).drop("_mark")
 
 
+def _replaced(text: Column, pattern: str, by: str) -> Column:
+    """A replacement for patterns that begin with a bracket; texts without any are not copied."""
+    return let(text, lambda t: F.when(t.contains("<") | t.contains("["), F.regexp_replace(t, pattern, by)).otherwise(t))
+
+
 def escape(text: Column) -> Column:
     """Put a backslash into anything that reads as a control string, or as one that is escaped already."""
-    return F.regexp_replace(text, r"([<\[])" + _CONTROL, r"$1\\")
+    return _replaced(text, r"([<\[])" + _CONTROL, r"$1\\")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"([<\[])\\" + _CONTROL, "$1")
+    return _replaced(text, r"([<\[])\\" + _CONTROL, "$1")
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
@@ -145,16 +152,12 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     parts = F.transform("turns", lambda t: F.struct(head(t).alias("head"), escape(t["text"]).alias("text"),
                                                     (t["role"] == "assistant").alias("learn")))
     written = conversations.withColumn("_parts", parts)
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
-
-    def step(acc: Column, part: Column) -> Column:
-        start, length = acc["at"] + F.length(part["head"]), F.length(part["text"])
-        span = F.array(F.struct(start.alias("start"), length.alias("length")))
-        return F.struct((start + length + len(END)).alias("at"),
-                        F.when(part["learn"], F.concat(acc["loss"], span)).otherwise(acc["loss"]).alias("loss"))
-
+    starts = starts_of(F.transform("_parts", lambda p: F.length(p["head"]) + F.length(p["text"]) + len(END)))
+    texts = F.zip_with("_parts", starts, lambda p, at: F.struct(
+        (at + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length"), p["learn"].alias("learn")))
+    loss = F.transform(F.filter(texts, lambda t: t["learn"]), lambda t: F.struct(t["start"], t["length"]))
     return (written.withColumn("formatted", F.array_join(F.transform("_parts", lambda p: F.concat(p["head"], p["text"], F.lit(END))), ""))
-            .withColumn("loss", F.aggregate("_parts", state, step, lambda acc: acc["loss"])).drop("_parts"))
+            .withColumn("loss", loss).drop("_parts"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -167,7 +170,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss: Column) -> Column:
     """The texts under the loss mask, in order, with nothing between them."""
-    return F.array_join(F.transform(loss, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    return F.array_join(cut_out(formatted, loss, unescape), "")
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:

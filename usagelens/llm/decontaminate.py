@@ -12,12 +12,12 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.llm.arrays import let
 from usagelens.llm.text import ascii_lower, checkpointed, documents
 from usagelens.sources.tables import table_path
 
@@ -29,11 +29,6 @@ _GROUP = 4
 _FILTER_BITS = 21
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), lambda v: body(v))[0]
-
-
 def plain_words(text: Column) -> Column:
     """Words of letters, digits and non-ASCII characters with A-Z lower-cased; none for null."""
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), _BETWEEN), "")

@@ -13,12 +13,12 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.llm.arrays import let, overlaps, starts_of
 from usagelens.llm.text import checkpointed, documents
 
 _ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -53,15 +53,12 @@ def _matches(text: Column, pattern: str, group: int, kind: int, least: int = 0)
     parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole)).alias("before"),
                          whole.alias("whole"), value.alias("value"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
-    def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["before"])
-        end = start + F.length(part["whole"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
+    def span(part: Column, at: Column) -> Column:
+        start = at + F.length(part["before"])
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(part["whole"])).alias("end"), part["value"].alias("value"))
 
-    found = F.aggregate(parts, state, step, lambda acc: acc["found"])
+    found = let(parts, lambda p: F.zip_with(p, starts_of(F.transform(p, lambda x: F.length(x["before"]) + F.length(x["whole"]))), span))
     return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
@@ -70,11 +67,6 @@ def _normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.least(z * (1.5976 + 0.07056 * z * z), F.lit(600.0)), F.lit(-600.0))))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, not again for each element that ``use`` goes through."""
-    return F.transform(F.array(value), lambda v: use(v))[0]
-
-
 def randomness_p_value(token: Column) -> Column:
     """How well a token fits random characters of its inferred encoding; null when no encoding fits.
 
@@ -104,13 +96,13 @@ def randomness_p_value(token: Column) -> Column:
         spread = F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
         alternation = F.abs(runs - both / n - 1) / spread
 
-        serial = _once(total(values) / n, lambda mean: F.abs(
+        serial = let(total(values) / n, lambda mean: F.abs(
             total(F.transform(neighbours, lambda p: (p["a"] - mean) * (p["b"] - mean)))
             / F.greatest(total(F.transform(values, lambda v: (v - mean) * (v - mean))), F.lit(1e-9)) + 1 / n) * F.sqrt(n))
         return F.least(F.lit(1.0), 3 * F.least(_normal_tail(uniform), 2 * _normal_tail(alternation), 2 * _normal_tail(serial)))
 
     values = lambda letters: F.transform(chars, lambda c: (F.instr(letters, c) - 1).cast("double"))
-    return _once(alphabet, lambda letters: F.when(letters.isNotNull(), _once(
+    return let(alphabet, lambda letters: F.when(letters.isNotNull(), let(
         values(letters), lambda v: battery(v, F.length(letters).cast("double")))))
 
 
@@ -141,9 +133,11 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    base = F.concat(plain(_matches(text, _ASSIGN, 2, 0, 12)), plain(_matches(text, _ACCESS, 1, 1)), plain(_matches(text, _HEX, 1, 2)))
-    found = docs.select("doc_id", base.cast(f"array<{_SPAN}>").alias("base"), _matches(text, _TOKEN, 1, 3).alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    patterns = [(_ASSIGN, 2, 12), (_ACCESS, 1, 0), (_HEX, 1, 0)]
+    by_kind = [plain(_matches(text, pattern, group, kind, least)).cast(f"array<{_SPAN}>").alias(KINDS[kind])
+               for kind, (pattern, group, least) in enumerate(patterns)]
+    found = docs.select("doc_id", *by_kind, _matches(text, _TOKEN, 1, 3).alias("tokens")).withColumn("base", F.concat(*KINDS[:3]))
+    free = F.filter("tokens", lambda t: ~reduce(Column.__or__, (overlaps(F.col(kind), t["start"], t["end"]) for kind in KINDS[:3])))
     tried = F.transform(free, lambda t: F.struct(
         t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end"),
         F.floor(F.log2(F.length(t["value"]))).cast("int").alias("size_class"), randomness_p_value(t["value"]).alias("p")))
