@@ -76,6 +76,14 @@ def test_mix_holds_whole_blocks_and_repeats(spark, rows):
         i: sum(r.n_words for r in first if r.doc_id == i) for i in range(400)}
 
 
+def test_small_sources_come_near_their_target(spark):
+    rows = [(i, "word " * size, f"source {i}", None, None) for i, size in enumerate([100, 1, 300, 17, 5000, 260])]
+    got = mixed_word_counts(spark.createDataFrame(rows, SCHEMA), [1, 1, 1, 1, 20, 1], share=1.2).collect()
+    assert all(abs(r.taken - r.target) <= max(1, 0.08 * r.size) for r in got) and {r.doc_id for r in got} == set(range(6))
+    even = mixed_word_counts(spark.createDataFrame(rows[:1], SCHEMA), [1], share=1.5).first()
+    assert abs(even.taken - 150) <= 5
+
+
 def test_empty_tables(spark):
     assert mixed_word_counts(spark.createDataFrame([], SCHEMA), [1], 1.5).count() == 0
     nothing = spark.createDataFrame([(1, None, "a", None, None)], SCHEMA)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ class LanguageFilter:
     languages: list[str]
     slots: np.ndarray
 
+    @cached_property
     def by_chance(self) -> np.ndarray:
         """For each language, how often an n-gram it lacks passes the filter."""
         filled = [((self.slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(self.languages))]
@@ -135,7 +137,7 @@ def score(model: LanguageFilter, texts: list[bytes]) -> np.ndarray:
             held[~valid] = 0
             for i in range(64 * word, min(64 * word + 64, len(model.languages))):
                 hits[:, i] += np.add.reduceat((held >> np.uint64(i % 64)) & np.uint64(1), begins)
-    chance = model.by_chance()
+    chance = model.by_chance
     found = (hits / np.maximum(total, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
     return np.clip(found, 0, 1)
 
@@ -161,9 +163,10 @@ def _texts(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 def _predict(shared: Broadcast):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageFilter(*shared.value)
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
-                names, sure = decide(LanguageFilter(*shared.value), _texts(data, offsets))
+                names, sure = decide(model, _texts(data, offsets))
                 keep = [i for i, n in enumerate(rows.schema.names) if n != "text"]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(i) for i in keep), pa.array(names, pa.string()), pa.array(sure)],
@@ -195,9 +198,10 @@ def drop_unidentified(docs: DataFrame, model: LanguageFilter, least_score: float
     shared = _share(docs, model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageFilter(*shared.value)
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
-                names, sure = decide(LanguageFilter(*shared.value), _texts(data, offsets))
+                names, sure = decide(model, _texts(data, offsets))
                 yield rows.filter(pa.array((names != UNKNOWN) & (sure >= least_score)))
 
     return docs.mapInArrow(keep, docs.schema)

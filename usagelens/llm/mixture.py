@@ -1,7 +1,7 @@
 """Mixing sources of text to target weights.
 
 The words of each source form one stream, in hashed document order, cut into
-blocks of fixed length.  The output is a row of slots, one block each, cut into
+blocks of fixed length, shorter ones where a source is small.  The output is a row of slots, one block each, cut into
 shards.  How many slots of a shard go to each source is drawn at random, given
 the totals that meet the targets (a multinomial draw on the condition of its
 sums).  A source's slots pass through pseudorandom permutations of its blocks, a
@@ -24,6 +24,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _PARTS = 4096
 _ROUNDS = 16
 _SLOT_RUN = 4096
+#: Small sources are cut into this many shorter blocks, so that whole blocks can meet their target too.
+_LEAST_BLOCKS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -42,7 +44,7 @@ def permuted(index: Column, size: Column, *seed: Column) -> Column:
 
 
 def source_targets(sized: DataFrame, weights: list[float], share: float, most: float, block_words: int) -> DataFrame:
-    """How many words and slots each source gets.
+    """How many words and slots each source gets, and how long its blocks are.
 
     ``weights`` go round over the sources in code-point order, null last.  All
     sources together get ``share`` times their size, by weight; none gets more
@@ -62,10 +64,12 @@ def source_targets(sized: DataFrame, weights: list[float], share: float, most: f
     # The first source below its cap fixes the level for all that follow.
     shared = F.min(F.when(~F.col("capped"), F.struct(cap / F.col("weight"), "source_no", "level"))).over(Window.partitionBy())
     target = F.when(F.col("capped"), cap).otherwise(shared["level"] * F.col("weight"))
-    blocks = F.ceil(F.col("source_size") / block_words)
+    length = F.greatest(F.lit(1), F.least(F.lit(block_words), F.ceil(F.col("source_size") / _LEAST_BLOCKS)))
+    blocks = F.ceil(F.col("source_size") / length)
     slots = F.when(F.col("source_size") > 0, F.round(blocks * F.col("target") / F.col("source_size"))).otherwise(0)
-    counted = (capped.withColumn("target", target).withColumn("n_blocks", blocks).withColumn("n_slots", slots.cast("long")))
-    return counted.select("source", "source_no", "source_size", "target", "n_blocks", "n_slots",
+    counted = (capped.withColumn("target", target).withColumn("n_blocks", blocks).withColumn("n_slots", slots.cast("long"))
+               .withColumn("block_words", length))
+    return counted.select("source", "source_no", "source_size", "target", "block_words", "n_blocks", "n_slots",
                           (F.sum("n_slots").over(Window.orderBy("source_no")) - F.col("n_slots")).alias("first_slot"),
                           F.sum("n_slots").over(Window.partitionBy()).alias("all_slots"))
 
@@ -84,7 +88,7 @@ def draw_slots(targets: DataFrame, shard_blocks: int) -> DataFrame:
                         position.alias("position"), F.floor(position / shard_blocks).alias("shard"))
 
 
-def cut_blocks(sized: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
+def cut_blocks(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """The documents' parts in each block: ``source_no``, ``block``, ``first_word``, ``n_words`` and the columns of ``sized``.
 
     ``sized`` has ``source``, ``size`` and ``order_key``, which orders documents
@@ -92,7 +96,7 @@ def cut_blocks(sized: DataFrame, targets: DataFrame, block_words: int) -> DataFr
     """
     part = F.pmod("order_key", F.lit(_PARTS))
     numbered = sized.withColumn("part", part).join(
-        targets.select(F.col("source").alias("_source"), "source_no"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        targets.select(F.col("source").alias("_source"), "source_no", F.col("block_words").alias("_length")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     parts = numbered.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
     starts = parts.select("source_no", "part", (F.sum("words").over(
         Window.partitionBy("source_no").orderBy("part")) - F.col("words")).alias("part_start"))
@@ -100,14 +104,15 @@ def cut_blocks(sized: DataFrame, targets: DataFrame, block_words: int) -> DataFr
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (numbered.where("size > 0").withColumn("inside", inside).join(starts, ["source_no", "part"])
               .withColumn("start", F.col("inside") + F.col("part_start")))
-    first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    length = F.col("_length")
+    first, last = F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size") - 1) / length)
 
     def part_of(block: Column, words: Column | None = None) -> Column:
-        begin = F.greatest(F.col("start"), block * block_words) - F.col("start")
-        length = F.least(F.col("start") + F.col("size"), (block + 1) * block_words) - F.col("start") - begin
-        fields = [block.alias("block"), begin.alias("first_word"), length.alias("n_words")]
+        begin = F.greatest(F.col("start"), block * length) - F.col("start")
+        taken = F.least(F.col("start") + F.col("size"), (block + 1) * length) - F.col("start") - begin
+        fields = [block.alias("block"), begin.alias("first_word"), taken.alias("n_words")]
         if words is not None:
-            fields.append(F.array_join(F.slice(words, (begin + 1).cast("int"), length.cast("int")), " ").alias("text"))
+            fields.append(F.array_join(F.slice(words, (begin + 1).cast("int"), taken.cast("int")), " ").alias("text"))
         return F.struct(*fields)
 
     parts_of = F.transform(F.sequence(first, last), lambda b: part_of(b))
@@ -140,7 +145,7 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.0, most: float =
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("order_key"))
     targets = checkpointed(source_targets(sized, weights, share, most, block_words))
-    return fill_slots(cut_blocks(sized, targets, block_words), draw_slots(targets, shard_blocks)).select(
+    return fill_slots(cut_blocks(sized, targets), draw_slots(targets, shard_blocks)).select(
         "shard", "position", "source", "doc_id", "first_word", "n_words", "text")
 
 
@@ -154,7 +159,7 @@ def mixed_word_counts(docs: DataFrame, weights: list[float], share: float, most:
     sized = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
                                      word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("order_key")))
     targets = checkpointed(source_targets(sized, weights, share, most, block_words))
-    taken = (fill_slots(cut_blocks(sized, targets, block_words), draw_slots(targets, 4096)).groupBy("row")
+    taken = (fill_slots(cut_blocks(sized, targets), draw_slots(targets, 4096)).groupBy("row")
              .agg(F.sum("n_words").alias("taken")))
     per_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return (sized.join(taken, "row", "left").join(per_source, F.col("source").eqNullSafe(F.col("_source")))
