@@ -14,5 +14,8 @@ two implementations) can be compared without moving texts around.
 ``mixture``        drawing sources into shards by target weights
 ``warc``           WARC archives with a two-level capture index
 ``exact``          exact duplicates through radix tries
+``periods``        word runs that repeat with a fixed period
+``collocations``   phrases whose words belong together
+``quality``        text quality scores learned from labels
 ``licenses``       licence notices through a positional rare-word index
 """
