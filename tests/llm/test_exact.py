@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 from hypothesis import given
@@ -71,3 +72,14 @@ def test_trie_equals_dictionary():
         least, n = merged.get(key, (owner, 0))
         merged[key] = (min(least, owner), n + copies)
     assert merged == expected and trie.size == 0
+
+
+def test_size_of_a_trie_is_about_its_memory():
+    for texts in ([b"%d" % (i * 7919) for i in range(100_000)], [b"%d" % i + b" long" * 500 for i in range(3_000)]):
+        tracemalloc.start()
+        trie = RadixTrie()
+        for i, text in enumerate(texts):
+            trie.add(text, i)
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+        assert 0.6 * held < trie.size < 1.8 * held

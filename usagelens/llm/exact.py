@@ -23,12 +23,15 @@ from usagelens.llm.text import documents, ship_functions
 _LAST_ID = int(np.iinfo(np.int64).max)
 _OWNERS = "n_bytes long, sha256 string, text binary, owner long, copies long"
 _BATCH_BYTES = 8 << 20
+#: What a node takes besides its label: a list, a table of children and the headers of its values.
+_NODE_BYTES = 400
 
 
 class RadixTrie:
     """Byte strings in a compressed trie; each holds its smallest id and the number of copies.
 
-    A node is ``[label, children by first byte, owner, copies]``.
+    A node is ``[label, children by first byte, owner, copies]``.  ``size`` is about the
+    memory held, in bytes.
     """
 
     def __init__(self) -> None:
@@ -45,7 +48,7 @@ class RadixTrie:
             child = node[1].get(key[at])
             if child is None:
                 child = node[1][key[at]] = [key[at:], {}, None, 0]
-                self.held[key[0]] += len(key) - at
+                self.held[key[0]] += len(key) - at + _NODE_BYTES
                 at = len(key)
             elif key.startswith(child[0], at):
                 at += len(child[0])
@@ -54,6 +57,7 @@ class RadixTrie:
                 upper = [child[0][:shared], {child[0][shared]: child}, None, 0]
                 child[0] = child[0][shared:]
                 node[1][key[at]] = upper
+                self.held[key[0]] += _NODE_BYTES
                 child, at = upper, at + shared
             node = child
         node[2] = owner if node[2] is None else min(node[2], owner)
@@ -174,7 +178,7 @@ def exact_groups(docs: DataFrame, trie_bytes: int = 64 << 20) -> DataFrame:
     the group), ``group_size``, ``kept`` and ``text_sha256`` (of the normalised
     text).  Exactly one row of each group is kept: of rows that share the smallest
     id, any one.  Null ids count as largest, so ``keep_id`` is null only where a
-    group has no other.  ``trie_bytes`` bounds the text a task holds at a time.
+    group has no other.  ``trie_bytes`` bounds the memory of a task's trie.
     """
     ship_functions()
     texts = docs.select(F.col("doc_id").cast("long"), "text")
