@@ -311,3 +311,15 @@ def test_page_peaks_from_text_equal_those_from_tables(spark, scratch, capfd):
     text = pageviews.batch_peaks(spark, f"{scratch}/text", f"{scratch}/o2", f"{scratch}/c2", text=True, show=True)
     assert Counter(text.collect()) == Counter(typed.collect()) and text.count() > 0
     assert "wikipedia_en\t(Alpha, 100)" in capfd.readouterr().out.replace("\\t", "\t")
+
+
+def test_streamed_episodes_stay_after_a_restart(spark, scratch):
+    frames = day_frames(spark)
+    run = (spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/cp")
+    land_files(spark, frames[:2], f"{scratch}/landing", scratch)
+    before = set(episodes.streaming_episodes(*run).collect())
+    assert before and set(episodes.streaming_episodes(*run).collect()) == before
+    land_files(spark, frames[2:], f"{scratch}/landing", scratch, start=2)
+    land_files(spark, frames, f"{scratch}/other", scratch)
+    whole = episodes.streaming_episodes(spark, f"{scratch}/other", f"{scratch}/state2", f"{scratch}/cp2")
+    assert Counter(episodes.streaming_episodes(*run).collect()) == Counter(whole.collect())
