@@ -3,7 +3,7 @@
 import random
 import re
 
-from usagelens.llm.decontaminate import benchmark_overlap, drop_contaminated
+from usagelens.llm.decontaminate import benchmark_groups, benchmark_overlap, drop_contaminated
 
 DOCS = "doc_id long, text string, item_id string, window string"
 ITEMS = "item_id long, text string, doc_id string"
@@ -73,3 +73,19 @@ def test_empty_tables(spark):
     no_docs, no_items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert benchmark_overlap(no_docs, spark.createDataFrame(items, ITEMS)).count() == 0
     assert {r.n_hit for r in benchmark_overlap(spark.createDataFrame(docs, DOCS), no_items).collect()} == {0}
+
+
+def test_fewer_groups_are_kept_than_there_are_windows(spark):
+    rng = random.Random(9)
+    text = " ".join(str(rng.random())[2:] for _ in range(3000))
+    groups = benchmark_groups(spark.createDataFrame([(1, text, "x")], ITEMS), 10)
+    assert 3000 / 4 < groups.count() < 3000 / 2
+    assert groups.where("length <> 10 or size(after) > 10 or size(before) > 3").count() == 0
+
+
+def test_many_hits_in_one_document(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(str(rng.random())[2:] for _ in range(12)), "x") for i in range(200)]
+    text = " apart ".join(rng.choice(items)[1] for _ in range(20_000))
+    got = benchmark_overlap(spark.createDataFrame([(1, text, "x", None)], DOCS), spark.createDataFrame(items, ITEMS), 10).first()
+    assert (got.n_hit, got.n_items, len(got.spans)) == (240_000, 200, 20_000)

@@ -1,20 +1,21 @@
 """Benchmark passages inside training documents, found by winnowing.
 
 Of the hashes of neighbouring word groups, winnowing keeps the smallest in each
-sliding window.  A window as long as the shortest span to find has the same
-smallest hash wherever it stands, so every shared span is certain to meet.  The
-benchmark's hashes set bits of a filter of fixed size, documents keep the windows
-whose hash is in it, and a join on the window's words settles which really match.
-Matching windows are then merged to spans.
+sliding window.  A window as long as the shortest span to find keeps the same group
+wherever it stands, so every shared span is certain to meet.  Kept groups of documents
+and of the benchmark are joined on their hash, and each meeting is extended word by word
+to both sides.  Runs of equal words that are long enough are hits, merged to spans.
 
-All of it is DataFrame functions.
+Before the join, a filter of the benchmark's hashes drops nearly all groups that it
+does not have.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.arrays import let
@@ -23,10 +24,11 @@ from usagelens.sources.tables import table_path
 
 #: What separates words: ASCII other than digits and lower-case letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Words in a hashed group.
-_GROUP = 4
-#: The filter's size as a power of two, in bits; it holds some 100,000 hashes well and passes more windows on beyond.
-_FILTER_BITS = 21
+#: Words in a hashed group.  Longer groups meet by chance less often, shorter ones leave fewer groups to keep.
+_GROUP = 7
+#: Least and greatest size of the filter as a power of two, in bits.  The greatest (16 MB) suits some eight
+#: million hashes; beyond that it lets more groups through to the join, which decides in any case.
+_FILTER_BITS = 16, 27
 
 
 def plain_words(text: Column) -> Column:
@@ -39,57 +41,71 @@ def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def window_minima(words: Column, length: int) -> Column:
-    """The smallest group hash in each window of ``length`` words."""
+def winnowed(words: Column, length: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """The groups that have the smallest hash in some window of ``length`` words, each once.
+
+    An array of structs: ``at`` (first word), ``hash``, and the words around that a window
+    with this group can hold: ``before`` (nearest first) and ``after``, which begins with the
+    group itself.  ``wanted`` tells which hashes to keep.
+    """
     group = min(_GROUP, length)
+    width = length - group + 1
     hashes = F.transform(_positions(F.size(words) - (group - 1)),
                          lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(group)], F.lit(length)))
-    width = length - group + 1
-    if width == 1:
-        return hashes
-    return let(hashes, lambda h: F.transform(_positions(F.size(h) - (width - 1)),
-                                             lambda i: F.least(*[F.get(h, i + j) for j in range(width)])))
 
+    def kept(h: Column) -> Column:
+        least = F.transform(_positions(F.size(h) - (width - 1)), lambda i: F.least(*[F.get(h, i + j) for j in range(width)])
+                            if width > 1 else F.get(h, i))
+        windows = let(least, lambda m: F.filter(_positions(F.size(m)), lambda i: wanted(F.get(m, i)) if wanted else F.lit(True)))
+        places = F.array_distinct(F.transform(windows, lambda i: let(F.slice(h, i + 1, F.lit(width)), lambda near: (
+            i + F.array_position(near, F.array_min(near)) - 1).cast("int"))))
+        return F.transform(places, lambda at: F.struct(
+            at.alias("at"), F.get(h, at).alias("hash"),
+            F.reverse(F.slice(words, F.greatest(at - (width - 1), F.lit(0)) + 1, F.least(at, F.lit(width - 1)))).alias("before"),
+            F.slice(words, at + 1, F.lit(length)).alias("after")))
 
-def _window_text(words: Column, start: Column, length: int) -> Column:
-    return F.array_join(F.slice(words, start + 1, F.lit(length)), " ")
+    return let(hashes, kept)
 
 
-def benchmark_windows(benchmark: DataFrame, span: int) -> DataFrame:
-    """Distinct windows of all items: ``length``, ``window``, ``hash`` and ``items``, the ids (as text) that have it.
+def benchmark_groups(benchmark: DataFrame, span: int) -> DataFrame:
+    """Distinct winnowed groups of all items: ``length``, ``hash``, ``before``, ``after`` and ``items``, the ids (as text).
 
-    Items with fewer words than ``span`` are one window each.
+    Items with fewer words than ``span`` are one window each; ``length`` is that of the windows.
     """
     words = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
                              plain_words(F.col("text")).alias("words")).where("size(words) > 0")
     found = []
     for length in range(1, span + 1):
         fitting = words.where(F.size("words") >= span if length == span else F.size("words") == length)
-        pairs = let(F.col("words"), lambda w: F.zip_with(
-            _positions(F.size(w) - (length - 1)), window_minima(w, length),
-            lambda i, h: F.struct(_window_text(w, i, length).alias("window"), h.alias("hash"))))
-        found.append(fitting.select("item_id", F.lit(length).alias("length"), F.inline(pairs)))
-    return reduce(DataFrame.union, found).groupBy("length", "window", "hash").agg(F.collect_set("item_id").alias("items"))
-
-
-def _filter_of(windows: DataFrame) -> DataFrame:
-    """One row with an array of longs whose bits mark the hashes present; its size does not depend on the data."""
-    slot = F.pmod("hash", F.lit(1 << _FILTER_BITS))
-    bits = windows.groupBy(F.floor(slot / 64).alias("id")).agg(F.bit_or(F.expr(
-        f"shiftleft(1L, cast(pmod(hash, {1 << _FILTER_BITS}) % 64 as int))")).alias("bits"))
-    every = windows.sparkSession.range(1 << (_FILTER_BITS - 6)).join(bits, "id", "left")
+        found.append(fitting.select("item_id", F.lit(length).alias("length"), F.inline(winnowed(F.col("words"), length))))
+    return reduce(DataFrame.union, found).groupBy("length", "hash", "before", "after").agg(F.collect_set("item_id").alias("items"))
+
+
+def _filter_of(groups: DataFrame, size: int) -> DataFrame:
+    """One row with an array of longs, ``2**size`` bits in all, that mark the hashes present."""
+    bits = groups.groupBy(F.floor(F.pmod("hash", F.lit(1 << size)) / 64).alias("id")).agg(F.bit_or(F.expr(
+        f"shiftleft(1L, cast(pmod(hash, {1 << size}) % 64 as int))")).alias("bits"))
+    every = groups.sparkSession.range(1 << (size - 6)).join(bits, "id", "left")
     return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))["bits"].alias("f"))
 
 
-def _candidates(words: Column, hashes: Column, length: int) -> Column:
-    """Windows whose hash is in the filter, as structs of start, length and words."""
-    def passes(h: Column) -> Column:
-        slot = F.pmod(h, F.lit(1 << _FILTER_BITS))
-        return F.getbit(F.get(hashes, F.shiftright(slot, 6).cast("int")), (slot % 64).cast("int")) == 1
+def _equal_words(a: Column, b: Column) -> Column:
+    """How many words two arrays have in common from their beginning."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False))
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
+
 
-    starts = let(window_minima(words, length), lambda m: F.filter(_positions(F.size(m)), lambda i: passes(F.get(m, i))))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"),
-                                                  _window_text(words, i, length).alias("window")))
+def _merged(hits: DataFrame) -> DataFrame:
+    """Per document, its hits merged to ``spans``, and the ids of all ``items`` hit."""
+    row = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    before = F.max("end").over(row.rowsBetween(Window.unboundedPreceding, -1))
+    apart = hits.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    joined = (apart.withColumn("span", F.sum("new").over(row.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("doc_id", "text_key", "span")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("items").alias("items")))
+    return joined.groupBy("doc_id", "text_key").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list("items"))))).alias("items"))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
@@ -102,26 +118,30 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
     ``start`` and ``end`` word) and ``text_key``, a hash that tells apart rows sharing
     an id.  Null and empty texts have no words, on either side.
     """
-    windows = checkpointed(benchmark_windows(benchmark, span))
-    lengths = sorted(r.length for r in windows.select("length").distinct().collect())  # span values at most
-    hashes = _filter_of(windows).scalar()
-    text = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", hashes.alias("hashes"))
-    looked = let(plain_words(F.col("text")), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"),
-        (F.concat(*[_candidates(w, F.col("hashes"), n) for n in lengths]) if lengths else
-         F.array().cast("array<struct<start:int,length:int,window:string>>")).alias("candidates")))
+    groups = checkpointed(benchmark_groups(benchmark, span))
+    counts = groups.groupBy("length").count().collect()  # span rows at most
+    size = min(max((16 * sum(r["count"] for r in counts)).bit_length(), _FILTER_BITS[0]), _FILTER_BITS[1])
+
+    def present(h: Column) -> Column:
+        slot = F.pmod(h, F.lit(1 << size))
+        return F.getbit(F.get(F.col("hashes"), F.shiftright(slot, 6).cast("int")), (slot % 64).cast("int")) == 1
+
+    def kept(words: Column) -> Column:
+        found = [F.transform(winnowed(words, n, present), lambda g: F.struct(F.lit(n).alias("length"), g.alias("group")))
+                 for n in sorted(r.length for r in counts)]
+        return F.concat(*found) if found else F.array().cast(
+            "array<struct<length:int,group:struct<at:int,hash:bigint,before:array<string>,after:array<string>>>>")
+
+    text = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", _filter_of(groups, size).scalar().alias("hashes"))
+    looked = let(plain_words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), kept(w).alias("kept")))
     rows = checkpointed(text.select("doc_id", "text_key", looked.alias("r")).select("doc_id", "text_key", "r.*"))
 
-    hits = (rows.select("doc_id", "text_key", F.inline("candidates")).join(windows, ["length", "window"])
-            .groupBy("doc_id", "text_key").agg(
-                F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("hits"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
-    merged = F.aggregate("hits", F.array().cast("array<struct<start:int,end:int>>"), lambda spans, hit: F.when(
-        (F.size(spans) > 0) & (hit["start"] <= F.element_at(spans, -1)["end"]),
-        F.concat(F.slice(spans, F.lit(1), F.size(spans) - 1), F.array(F.struct(
-            F.element_at(spans, -1)["start"].alias("start"), F.greatest(F.element_at(spans, -1)["end"], hit["end"]).alias("end")))))
-        .otherwise(F.concat(spans, F.array(hit))))
-    found = hits.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "items", merged.alias("spans"))
+    met = (rows.select("doc_id", "text_key", F.inline("kept")).select("doc_id", "text_key", "length", "group.*").alias("d")
+           .join(groups.alias("b"), ["length", "hash"])
+           .select("doc_id", "text_key", "length", "at", "items", _equal_words(F.col("d.before"), F.col("b.before")).alias("left"),
+                   _equal_words(F.col("d.after"), F.col("b.after")).alias("right")))
+    hits = met.where("left + right >= length").selectExpr("doc_id", "text_key", "at - left as start", "at + right as end", "items")
+    found = _merged(hits).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "items", "spans")
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return joined.select("doc_id", "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
