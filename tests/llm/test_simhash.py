@@ -1,5 +1,6 @@
 """SimHash groups against a direct comparison of all fingerprints, over small made-up documents."""
 
+import math
 import random
 import re
 
@@ -9,7 +10,7 @@ import xxhash
 
 from usagelens.llm.components import connected_components
 from usagelens.llm.simhash import (allot_thresholds, drop_near_duplicates, fingerprint, fingerprint_links, group_bits,
-                                   near_duplicate_groups)
+                                   near_duplicate_groups, near_links)
 
 SCHEMA = "doc_id long, text string, fp string, component_id long"
 
@@ -99,6 +100,26 @@ def test_crowded_buckets_lose_no_link(spark, limit):
     assert same(expected) == same(got)
 
 
+def test_dense_buckets_are_split_until_small(spark):
+    rng = random.Random(12)
+    centre, places = rng.getrandbits(63), rng.sample(range(63), 13)
+    values = {centre ^ sum(1 << b for b in places if rng.random() < 0.5) for _ in range(3000)} | {rng.getrandbits(63) for _ in range(500)}
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fp long"), 3, 200).collect()
+    assert all((a ^ b).bit_count() <= 3 for a, b in links)
+    groups = lambda pairs: {k: v for k, v in connected_components(spark.createDataFrame(
+        [(int(a), int(b)) for a, b in pairs], "a long, b long")).collect()}
+    assert groups(links) == groups(near_links(np.array(sorted(values)), 3))
+
+
+def test_rows_per_fingerprint_stay_few_for_a_billion():
+    n = 1e9
+    together = np.full((64, 64), n / 4) + np.eye(64) * n / 4
+    plans = [(*allot_thresholds(together, n, group_bits(together, n, parts), 3), parts) for parts in (1, 2, 3, 4)]
+    _, thresholds, parts = min(plans)
+    probes = sum(math.comb(64 // parts, k) for t in thresholds for k in range(t + 1))
+    assert probes * (1 + 4) <= 20  # each split sends a row to four buckets
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 95), (95, 95), (-5, 100), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

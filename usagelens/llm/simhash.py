@@ -7,14 +7,16 @@ by no more than its threshold.  Bits that tend to agree share a part, and dynami
 programming picks the thresholds with the fewest expected candidates.
 
 Fingerprints that meet in a part form a bucket.  A bucket gives links that keep
-its near fingerprints connected, not all their pairs.  Buckets too large for one
-task (many near copies of one text) are dealt out again by keys that leave only
-twelve bits open, so none of the new buckets can hold more than 4,096 values.
+its near fingerprints connected, not all their pairs.  A bucket too large for one
+task is split on the bits in which its own fingerprints vary: dealt into one group of
+bits more than two near fingerprints may differ in, so that these agree in one group
+at least and meet again there.  What is still too large is split once more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -30,8 +32,8 @@ from usagelens.llm.text import checkpointed, documents, ship_functions
 _BITS = 64
 #: Cost of sending one more row to the index, in compared pairs.
 _ROW_COST = 500
-#: Open bits of the finer keys: three blocks of four.
-_BLOCK, _OPEN_BLOCKS = 4, 3
+#: Fingerprints in a bucket beyond which it is split.
+_BUCKET_LIMIT = 4096
 #: For each byte value, its eight bits, highest first.
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
@@ -98,7 +100,11 @@ def group_bits(together: np.ndarray, n: float, parts: int) -> list[list[int]]:
 
 
 def allot_thresholds(together: np.ndarray, n: float, groups: list[list[int]], bits: int) -> tuple[float, list[int]]:
-    """Thresholds per part that add up to ``bits - parts + 1`` at the least expected cost; -1 leaves a part out."""
+    """Thresholds per part that add up to ``bits - parts + 1`` at the least expected cost; -1 leaves a part out.
+
+    Buckets expected to exceed the limit are reckoned as split: each row is sent out
+    ``bits + 1`` times more, and no fingerprint is compared with more than the limit.
+    """
     p = np.diag(together) / max(n, 1)
     differ = 2 * p * (1 - p)
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
@@ -109,7 +115,8 @@ def allot_thresholds(together: np.ndarray, n: float, groups: list[list[int]], bi
         cost = {-1: 0.0}
         for t in range(bits + 1):
             probes = sum(comb(len(group), k) for k in range(t + 1))
-            cost[t] = n * probes * _ROW_COST + n * n / 2 * chance[:t + 1].sum()
+            rows, partners = n * probes * _ROW_COST, n * chance[:t + 1].sum()
+            cost[t] = rows + n * partners / 2 if partners <= _BUCKET_LIMIT else rows * (bits + 2) + n * _BUCKET_LIMIT / 2
         step: dict[int, tuple[float, list[int]]] = {}
         for total, (spent, chosen) in best.items():
             for t, c in cost.items():
@@ -175,38 +182,56 @@ def _link_buckets(bits: int):
 
 
 def _bucket_links(keyed: DataFrame, bits: int) -> DataFrame:
-    """Links inside each bucket (``part``, ``key``) of fingerprints."""
-    buckets = keyed.groupBy("part", "key").agg(F.collect_set("fp").alias("fps")).where("size(fps) > 1")
+    """Links inside each ``bucket`` of fingerprints."""
+    buckets = keyed.groupBy("bucket").agg(F.collect_set("fp").alias("fps")).where("size(fps) > 1")
     return buckets.select("fps").mapInArrow(_link_buckets(bits), "a long, b long")
 
 
-def fingerprint_links(fps: DataFrame, bits: int = 3, bucket_limit: int = 4096) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints within ``bits`` bits of each other.
+def _split(keyed: DataFrame, crowded: DataFrame, bits: int) -> DataFrame:
+    """The fingerprints of crowded buckets in smaller ones, each once for every group of bits.
+
+    The bits that vary in a bucket are dealt to the groups in turn, the most even
+    first, so each group splits the bucket about as well as the others.
+    """
+    rows = keyed.join(crowded.select("bucket"), "bucket", "left_semi")
+    # How often each bit is set, bucket by bucket: 64 numbers each.
+    ones = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.array(
+        *[F.sum(F.getbit("fp", F.lit(b)).cast("long")) for b in range(_BITS)]).alias("ones"))
+    uneven = F.transform("ones", lambda k, b: F.struct(F.abs(2 * k - F.col("n")).alias("by"), b.alias("bit")))
+    varying = F.array_sort(F.filter(uneven, lambda u: u["by"] < F.col("n")))["bit"]
+    masks = F.array(*[F.aggregate(F.filter("varying", lambda _, i: i % (bits + 1) == group), F.lit(0).cast("long"),
+                                  lambda mask, b: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b)))
+                      for group in range(bits + 1)])
+    plans = ones.select("bucket", varying.alias("varying")).select("bucket", masks.alias("masks"))
+    return (rows.join(plans, "bucket").select("fp", "bucket", F.posexplode("masks").alias("group", "mask"))
+            .select("fp", F.xxhash64("bucket", "group", F.col("fp").bitwiseAND(F.col("mask"))).alias("bucket")))
+
+
+def fingerprint_links(fps: DataFrame, bits: int = 3, bucket_limit: int = _BUCKET_LIMIT) -> DataFrame:
+    """Links ``a``, ``b`` that connect all fingerprints within ``bits`` bits of each other; ``fps`` has each one once.
 
     Every link differs in at most ``bits`` bits, and no pair within reach ends up
     in different groups, but pairs that other links already connect may be missing.
+    Buckets are told apart by a hash of their key; two that share it are searched as one.
     """
+    limit = max(bucket_limit, 1 << bits)  # more values than that vary in more than ``bits`` bits
     ship_functions()
     parts = [F.struct(F.lit(i).alias("part"), F.lit(mask).cast("long").alias("mask"), _longs(flips).alias("flips"))
              for i, (mask, flips) in enumerate(plan_index(fps, bits))]
     keyed = (fps.select("fp", F.explode(F.array(*parts)).alias("p"))
              .select("fp", "p.part", "p.mask", F.explode("p.flips").alias("flip"))
-             .select("fp", "part", F.expr("(fp & mask) ^ flip").alias("key")))
-    crowded = checkpointed(keyed.groupBy("part", "key").count().where(F.col("count") > bucket_limit).select("part", "key"))
-    links = _bucket_links(keyed.join(crowded, ["part", "key"], "left_anti"), bits)
-
-    blocks = [((1 << _BLOCK) - 1) << at for at in range(0, _BITS, _BLOCK)]
-    masks = [_signed(~sum(open_) & ((1 << _BITS) - 1)) for open_ in combinations(blocks, _OPEN_BLOCKS)]
-    finer = (keyed.join(crowded, ["part", "key"], "left_semi").select("fp").distinct()
-             .select("fp", F.posexplode(_longs(masks)).alias("part", "mask"))
-             .select("fp", "part", F.expr("fp & mask").alias("key")))
-    return links.union(_bucket_links(finer, bits))
+             .select("fp", F.expr("xxhash64(part, (fp & mask) ^ flip)").alias("bucket")))
+    links = []
+    while True:  # each split leaves a bucket fewer varying bits, so this ends
+        crowded = checkpointed(keyed.groupBy("bucket").count().where(F.col("count") > limit))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, links, _bucket_links(keyed, bits))
+        links.append(_bucket_links(keyed.join(crowded, "bucket", "left_anti"), bits))
+        keyed = checkpointed(_split(keyed, crowded, bits))
 
 
 def _grouped(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
     """``doc_id``, ``text_key`` and ``fp`` of each row with its group: ``component``, which no other group has, and ``component_id``."""
-    if not 0 <= bits <= _OPEN_BLOCKS:
-        raise ValueError(f"bits must lie between 0 and {_OPEN_BLOCKS}")
     rows = checkpointed(fingerprints(docs, shingle))
     nodes = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(fingerprint_links(nodes.select("fp"), bits))
