@@ -26,8 +26,10 @@ from usagelens.sources.tables import table_path
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words in a hashed group.  Longer groups meet by chance less often, shorter ones leave fewer groups to keep.
 _GROUP = 7
-#: Least and greatest size of the filter as a power of two, in bits.  The greatest (16 MB) suits some eight
-#: million hashes; beyond that it lets more groups through to the join, which decides in any case.
+#: Bits of the filter for each hash in it, which lets through one foreign group in as many.
+_BITS_EACH = 256
+#: Least and greatest size of the filter as a power of two, in bits.  The greatest (16 MB) is reached at half a
+#: million hashes; beyond that more groups get through to the join, which decides in any case.
 _FILTER_BITS = 16, 27
 
 
@@ -120,7 +122,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
     """
     groups = checkpointed(benchmark_groups(benchmark, span))
     counts = groups.groupBy("length").count().collect()  # span rows at most
-    size = min(max((16 * sum(r["count"] for r in counts)).bit_length(), _FILTER_BITS[0]), _FILTER_BITS[1])
+    size = min(max((_BITS_EACH * sum(r["count"] for r in counts)).bit_length(), _FILTER_BITS[0]), _FILTER_BITS[1])
 
     def present(h: Column) -> Column:
         slot = F.pmod(h, F.lit(1 << size))
