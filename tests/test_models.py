@@ -30,6 +30,11 @@ def test_risk_labels_match_brute_force(spark):
         assert got[r[5]] == (1.0 if later else 0.0)
 
 
+def test_a_busy_hour_is_read_once(spark):
+    plan = models.risk_examples(spark.createDataFrame([], tables.READINGS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan.lower()
+
+
 def test_risk_scores_one_row_per_station(spark, sf001):
     scores = models.runout_risk_scores(tables.readings(spark, sf001)).collect()
     stations = {r["station"] for r in scores}

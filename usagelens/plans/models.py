@@ -81,9 +81,11 @@ def risk_examples(readings: DataFrame, horizon_minutes: int = 60) -> DataFrame:
     empty = F.col("bikes_available") == 0
     first_day = F.when(empty, F.to_date(F.col("ts") - horizon)).otherwise(F.col("day"))
     placed = usable.withColumn("_day", F.explode(F.sequence(first_day, "day")))
-    ahead = (Window.partitionBy("station", "_day").orderBy(epoch_seconds_wallclock("ts"))
-             .rangeBetween(1, horizon_minutes * 60))
-    label = F.coalesce(F.max(empty.cast("double")).over(ahead), F.lit(0.0))
+    # Latest first, the next run-out of a reading is a running minimum: a busy hour is not read again for each reading.
+    second = epoch_seconds_wallclock("ts")
+    later = Window.partitionBy("station", "_day").orderBy(second.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    wait = F.min(F.when(empty, second)).over(later) - second
+    label = F.when(wait <= horizon_minutes * 60, 1.0).otherwise(0.0)
     return (placed.withColumn("label", label).where(F.col("_day") == F.col("day"))
             .select("station", "ts", "day", "bikes_available", (F.dayofweek("ts") - 1).alias("weekday"),
                     F.hour("ts").alias("hour"), "label"))
