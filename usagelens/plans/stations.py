@@ -631,8 +631,8 @@ READINGS_BY_DAY_SCHEMA = StructType(list(tables.READINGS_SCHEMA.fields) + [Struc
 
 
 def readings_by_day(readings: DataFrame) -> DataFrame:
-    """Readings without exact repeats (nulls equal), with ``day``, the date of ``ts`` (null when unknown)."""
-    return readings.distinct().withColumn("day", reading_day("ts"))
+    """Readings with ``day``, the date of ``ts`` (null when unknown)."""
+    return readings.withColumn("day", reading_day("ts"))
 
 
 READINGS_BY_DAY_WRITE_SQL = """
@@ -646,7 +646,7 @@ def write_readings_by_day(spark: SparkSession, readings: DataFrame, path: str) -
 
     Rows with an unknown day go to the null partition.  Returns the table as written.
     """
-    sinks.write_partitioned(readings_by_day(readings), path, "day")
+    sinks.write_distinct_partitioned(readings_by_day(readings), path, "day")
     return sinks.read_table(spark, path, READINGS_BY_DAY_SCHEMA)
 
 
