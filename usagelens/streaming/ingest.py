@@ -1,4 +1,4 @@
-"""Ingest raw line files as they land, one file per micro-batch.
+"""Ingest raw line files as they land: daily readings one file per micro-batch, small hourly files many.
 
 Each batch parses its lines once and writes them in one job, in separate folders for
 typed rows and quarantined lines.  A restart resumes at the first batch not committed
@@ -25,12 +25,12 @@ from usagelens.streaming.runner import (await_end, landing_stream, read_all_batc
 
 
 def _ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, sort: Callable[[DataFrame], DataFrame],
-            text: bool = False) -> None:
+            text: bool = False, files_per_batch: int = 1) -> None:
     if text:
-        run_available(line_file_stream(spark, landing), lambda lines, batch_id: write_batch(
+        run_available(line_file_stream(spark, landing, files_per_batch), lambda lines, batch_id: write_batch(
             sort(number_lines(lines)), out, batch_id, partition_by="malformed"), checkpoint)
     else:
-        await_end(sort(landing_stream(spark, landing, LINES_SCHEMA)).writeStream.format("parquet")
+        await_end(sort(landing_stream(spark, landing, LINES_SCHEMA, files_per_batch)).writeStream.format("parquet")
                   .partitionBy("malformed").option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start(out))
 
@@ -48,10 +48,10 @@ def stream_reading_lines(spark: SparkSession, landing: str, out: str, checkpoint
 
 
 def stream_pageview_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                          text: bool = False, batch_partitions: int | None = None) -> DataFrame:
-    """Ingest landed page-view files (line tables, or raw text with ``text=True``)."""
+                          text: bool = False, batch_partitions: int | None = None, files_per_batch: int = 64) -> DataFrame:
+    """Ingest landed page-view files (line tables, or raw text with ``text=True``), up to ``files_per_batch`` at once."""
     ss = stream_session(spark, batch_partitions)
-    _ingest(ss, landing, out, checkpoint, sort_pageview_lines, text)
+    _ingest(ss, landing, out, checkpoint, sort_pageview_lines, text, files_per_batch)
     return typed_table(spark, out, TYPED_PAGE_VIEWS_SCHEMA)
 
 
